@@ -122,9 +122,9 @@ def matching_lines(order_headers: DataFrame, order_items: DataFrame, products: D
         else:
             lines = lines.filter(F.col("seller_name").ilike(f"%{text}%"))
     if flt.start is not None:
-        lines = lines.filter(F.col("created_at") >= F.lit(dt.datetime.combine(flt.start, dt.time())))
+        lines = lines.filter(F.col("created_at") >= F.lit(dt.datetime.combine(flt.start, dt.time(), dt.timezone.utc)))
     if flt.end is not None:
-        end = dt.datetime.combine(flt.end + dt.timedelta(days=1), dt.time())
+        end = dt.datetime.combine(flt.end + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
         lines = lines.filter(F.col("created_at") < F.lit(end))
     return lines
 

@@ -102,7 +102,7 @@ def seller_orders(order_items: DataFrame, order_headers: DataFrame, products: Da
     if flt.start is not None:
         lines = lines.filter(F.col("created_at") >= F.lit(flt.start))
     if flt.end is not None:
-        lines = lines.filter(F.col("created_at") <= F.lit(dt.datetime.combine(flt.end, dt.time())))
+        lines = lines.filter(F.col("created_at") <= F.lit(dt.datetime.combine(flt.end, dt.time(), dt.timezone.utc)))
     line = F.struct(F.col("id").alias("line_id"), "product_id", "product_name", "quantity",
                     "unit_price_cents", line_total(), "fulfilled_at")
     per_order = lines.groupBy("seller_id", "order_id").agg(

@@ -13,7 +13,7 @@ from bazaar.plans.ranking import positions_within
 from bazaar.sources.requests import requests_for
 from bazaar.tables import load_tables
 
-AS_OF = dt.datetime(2025, 1, 1)
+AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 @dataclass
@@ -42,7 +42,7 @@ def wishlist(requests: DataFrame, products: DataFrame, members: DataFrame, as_of
              .join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")),
                    "product_id"))
     ranked = positions_within(named, ["user_id"], [F.col("ts").desc(), F.col("seq").desc()])
-    age = F.floor((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("ts")) / 1_000_000)
+    age = F.floor((F.unix_micros(F.lit(as_of)) - F.unix_micros("ts")) / 1_000_000)
     return ranked.select("user_id", "position", "seq", "product_id", "product_name",
                          F.col("ts").alias("added_at"), age.cast("long").alias("age_seconds"))
 

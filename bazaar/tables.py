@@ -39,4 +39,6 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
+    """The table set under `root`. Jobs read and render timestamps in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Tables(spark, root)
