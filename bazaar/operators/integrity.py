@@ -65,11 +65,12 @@ def constraint_violations(tables) -> DataFrame:
     parts: list[DataFrame] = []
     for name in CHECKED_TABLES:
         df, key = tables[name], ROW_KEYS[name]
-        for f in SCHEMAS[name].fields:
-            if not f.nullable:
-                parts.append(_report(df.filter(F.col(f.name).isNull()), name, f"not_null:{f.name}", key))
-        for col, ok in CHECKS.get(name, []):
-            parts.append(_report(df.filter(~ok(F.col(col))), name, f"check:{col}", key))
+        # NOT NULL and CHECK rules in one pass: each row lists the rules it breaks.
+        rules = [(f"not_null:{f.name}", F.col(f.name).isNull()) for f in SCHEMAS[name].fields if not f.nullable]
+        rules += [(f"check:{col}", ~ok(F.col(col))) for col, ok in CHECKS.get(name, [])]
+        broken = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules]), lambda r: r.isNotNull())
+        parts.append(df.select(F.lit(name).alias("table_name"), F.explode(broken).alias("rule"),
+                               _text(key).alias("key_text")))
         pk_dups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
         parts.append(_report(pk_dups, name, "primary_key:" + ",".join(key), key))
         for cols in UNIQUE.get(name, []):

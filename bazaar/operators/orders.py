@@ -135,15 +135,17 @@ def purchase_history(order_headers: DataFrame, order_items: DataFrame, products:
     if not 1 <= limit <= 50:
         raise ValueError("limit must be between 1 and 50")
     lines = matching_lines(order_headers, order_items, products, members, flt)
-    line = F.struct(F.col("id").alias("line_id"), "product_id", "product_name", "seller_id", "seller_name",
-                    "quantity", "unit_price_cents", line_total(), "fulfilled_at")
     per_order = lines.groupBy("buyer_id", "order_id").agg(
         F.first("created_at").alias("created_at"), F.count(F.lit(1)).alias("item_count"),
-        F.bool_and(F.col("fulfilled_at").isNotNull()).alias("all_fulfilled"),
-        F.sort_array(F.collect_list(line)).alias("lines"))
+        F.bool_and(F.col("fulfilled_at").isNotNull()).alias("all_fulfilled"))
     totals = order_headers.select(F.col("id").alias("order_id"), "total_cents")
     page = top_n(per_order, ["buyer_id"], [F.col("created_at").desc(), F.col("order_id").desc()], limit)
-    return page.join(totals, "order_id").select(
+    # Lines are nested only for the orders on the page.
+    line = F.struct(F.col("id").alias("line_id"), "product_id", "product_name", "seller_id", "seller_name",
+                    "quantity", "unit_price_cents", line_total(), "fulfilled_at")
+    nested = (lines.join(page.select("buyer_id", "order_id"), ["buyer_id", "order_id"], "left_semi")
+              .groupBy("buyer_id", "order_id").agg(F.sort_array(F.collect_list(line)).alias("lines")))
+    return page.join(totals, "order_id").join(nested, ["buyer_id", "order_id"]).select(
         "buyer_id", "position", "order_id", "created_at", "total_cents", "item_count", "all_fulfilled", "lines")
 
 
