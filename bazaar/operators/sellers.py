@@ -94,31 +94,30 @@ def seller_orders(order_items: DataFrame, order_headers: DataFrame, products: Da
                                         "total_cents", "fulfilled"), "order_id"))
     buyers = members.select(F.col("id").alias("buyer_id"), F.col("full_name").alias("buyer_name"),
                             F.col("address").alias("buyer_address"))
-    lines = lines.join(buyers, "buyer_id", "left")
     if flt.item_query is not None:
         lines = lines.filter(F.col("product_name").ilike(f"%{flt.item_query}%"))
     if flt.buyer_name is not None:
-        lines = lines.filter(F.col("buyer_name").ilike(f"%{flt.buyer_name}%"))
+        named = buyers.filter(F.col("buyer_name").ilike(f"%{flt.buyer_name}%")).select("buyer_id")
+        lines = lines.join(named, "buyer_id", "left_semi")
     if flt.start is not None:
         lines = lines.filter(F.col("created_at") >= F.lit(flt.start))
     if flt.end is not None:
-        lines = lines.filter(F.col("created_at") <= F.lit(dt.datetime.combine(flt.end, dt.time(), dt.timezone.utc)))
-    per_order = lines.groupBy("seller_id", "order_id").agg(
-        F.first("created_at").alias("created_at"), F.first("buyer_id").alias("buyer_id"),
-        F.first("buyer_name").alias("buyer_name"), F.first("buyer_address").alias("buyer_address"),
-        F.first("total_cents").alias("total_cents"), F.first("fulfilled").alias("fulfilled"),
+        midnight = dt.datetime.combine(flt.end, dt.time(), dt.timezone.utc)
+        lines = lines.filter(F.col("created_at") <= F.lit(midnight))
+    # Header columns are constant per order, so they group rather than aggregate.
+    per_order = lines.groupBy("seller_id", "order_id", "created_at", "buyer_id", "total_cents", "fulfilled").agg(
         F.sum("quantity").cast("long").alias("item_count"),
         F.bool_and(F.col("fulfilled_at").isNotNull()).alias("lines_fulfilled"))
     counts = per_order.groupBy("seller_id").agg(F.count(F.lit(1)).alias("order_count"))
     page = top_n(per_order, ["seller_id"], [F.col("created_at").desc(), F.col("order_id").desc()], limit)
-    # Lines are nested only for the orders on the page, not for every matching order.
+    # Lines are nested, and buyers named, only for the orders on the page.
     line = F.struct(F.col("id").alias("line_id"), "product_id", "product_name", "quantity",
                     "unit_price_cents", line_total(), "fulfilled_at")
     nested = (lines.join(page.select("seller_id", "order_id"), ["seller_id", "order_id"], "left_semi")
               .groupBy("seller_id", "order_id").agg(F.sort_array(F.collect_list(line)).alias("lines")))
-    return page.join(counts, "seller_id").join(nested, ["seller_id", "order_id"]).select(
-        "seller_id", "position", "order_id", "created_at", "buyer_id", "buyer_name", "buyer_address",
-        "total_cents", "fulfilled", "item_count", "lines_fulfilled", "order_count", "lines")
+    return (page.join(counts, "seller_id").join(nested, ["seller_id", "order_id"]).join(buyers, "buyer_id", "left")
+            .select("seller_id", "position", "order_id", "created_at", "buyer_id", "buyer_name", "buyer_address",
+                    "total_cents", "fulfilled", "item_count", "lines_fulfilled", "order_count", "lines"))
 
 
 def seller_dashboard(order_items: DataFrame, order_headers: DataFrame, inventory: DataFrame,
