@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.schemas import SCHEMAS
+from bazaar.sources.snapshots import publish_tables
 from bazaar.tables import load_tables
 
 CHECKED_TABLES = ("members", "account_balance", "balance_tx", "products", "order_headers", "order_items",
@@ -179,5 +180,18 @@ def cascade_delete_products(tables, doomed: DataFrame) -> ProductDeleteResult:
 # Jobs over a folder of tables --------------------------------------------------------------
 
 def constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    return constraint_violations(load_tables(spark, root))
+    """Check every declared rule and publish the violation report."""
+    report = constraint_violations(load_tables(spark, root))
+    return publish_tables(spark, {"violations": report})["violations"]
 
+
+def publish_member_cascade(spark: SparkSession, tables, doomed: DataFrame) -> DataFrame:
+    """Delete members, publish every affected table's new version, and return the report."""
+    res = cascade_delete_members(tables, doomed)
+    return publish_tables(spark, {**res.tables, "report": res.report})["report"]
+
+
+def publish_product_cascade(spark: SparkSession, tables, doomed: DataFrame) -> DataFrame:
+    """Delete products where allowed, publish the new tables, and return the per-product outcomes."""
+    res = cascade_delete_products(tables, doomed)
+    return publish_tables(spark, {**res.tables, "outcomes": res.outcomes})["outcomes"]

@@ -18,6 +18,7 @@ from bazaar.functions.text import normalise_email, strip, strip_or_empty
 from bazaar.plans.folds import fold_by_key
 from bazaar.plans.ids import assign_dense_ids, current_max
 from bazaar.sources.requests import requests_for
+from bazaar.sources.snapshots import publish_tables
 from bazaar.tables import load_tables
 
 EMAIL_NEEDS_AT = "email must contain @"
@@ -147,10 +148,17 @@ def update_profiles(requests: DataFrame, members: DataFrame) -> ProfileResult:
 # Jobs over a folder of tables --------------------------------------------------------------
 
 def register_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the log's sign-ups; publish the grown member and balance tables and the outcomes."""
     t = load_tables(spark, root)
-    return register_users(t.requests, t.members, t.account_balance).outcomes
+    res = register_users(t.requests, t.members, t.account_balance)
+    out = publish_tables(spark, {"outcomes": res.outcomes, "members": res.members,
+                                 "account_balance": res.account_balance})
+    return out["outcomes"]
 
 
 def update_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the log's profile edits; publish the new member table and the outcomes."""
     t = load_tables(spark, root)
-    return update_profiles(t.requests, t.members).outcomes
+    res = update_profiles(t.requests, t.members)
+    out = publish_tables(spark, {"outcomes": res.outcomes, "members": res.members})
+    return out["outcomes"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators.sellers import line_total
 from bazaar.plans.ranking import top_n
+from bazaar.sources.snapshots import publish_tables
 from bazaar.tables import load_tables
 
 
@@ -233,8 +234,11 @@ def purchase_page_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reassign_self_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Move self-bought lines to another seller; publish the new order_items and the moves."""
     t = load_tables(spark, root)
-    return reassign_self_orders(t.order_headers, t.order_items, t.inventory)
+    moves = reassign_self_orders(t.order_headers, t.order_items, t.inventory)
+    out = publish_tables(spark, {"moves": moves, "order_items": reassigned_order_items(t.order_items, moves)})
+    return out["moves"]
 
 
 # Reference SQL (DuckDB, tables as views) for the tests --------------------------------------

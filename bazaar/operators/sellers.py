@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.plans.ranking import positions_within, top_n
+from bazaar.sources.snapshots import publish_tables
 from bazaar.tables import load_tables
 
 
@@ -185,8 +186,10 @@ def seller_orders_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the seller summary and publish it as a new version of that table."""
     t = load_tables(spark, root)
-    return seller_dashboard(t.order_items, t.order_headers, t.inventory, t.seller_review)
+    summary = seller_dashboard(t.order_items, t.order_headers, t.inventory, t.seller_review)
+    return publish_tables(spark, {"seller_summary": summary})["seller_summary"]
 
 
 # Reference SQL (DuckDB, tables as views) for the tests --------------------------------------

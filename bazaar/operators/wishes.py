@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bazaar.plans.ids import assign_dense_ids
 from bazaar.plans.ranking import positions_within
 from bazaar.sources.requests import requests_for
+from bazaar.sources.snapshots import publish_tables
 from bazaar.tables import load_tables
 
 AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -50,8 +51,11 @@ def wishlist(requests: DataFrame, products: DataFrame, members: DataFrame, as_of
 # Jobs over a folder of tables --------------------------------------------------------------
 
 def add_wishes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Append the log's wishes; publish the wish table and each request's outcome."""
     t = load_tables(spark, root)
-    return add_wishes(t.requests, t.products, t.members).outcomes
+    res = add_wishes(t.requests, t.products, t.members)
+    out = publish_tables(spark, {"outcomes": res.outcomes, "wishes": res.wishes})
+    return out["outcomes"]
 
 
 def wishlist_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 def requests_for(requests: DataFrame, actions: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     acts = [actions] if isinstance(actions, str) else list(actions)
     df = requests.filter(F.col("action").isin(acts))
-    if columns is not None:
-        df = df.select(*dict.fromkeys(["seq", "ts", "action", *columns]))
-    return df.dropDuplicates(["seq"])
+    if columns is None:
+        return df.dropDuplicates(["seq"])
+    # Copies repeat the whole row, so a plain distinct over the needed columns keeps
+    # one row per seq and aggregates by hash instead of by sort.
+    return df.select(*dict.fromkeys(["seq", "ts", "action", *columns])).distinct()
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.schemas import SCHEMAS
+from bazaar.session import scratch_folder
 from bazaar.tables import TABLE_NAMES, load_tables
 
 MARKER = "_PUBLISHED"
@@ -91,5 +92,16 @@ def declared_schema_matches(df: DataFrame, name: str) -> bool:
 
 
 def snapshot_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    from bazaar.session import scratch_folder
     return snapshot_tables(spark, root, scratch_folder(spark, "snapshots"), "1")
+
+
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None,
+                   label: str = "1") -> dict[str, DataFrame]:
+    """Publish a job's new tables (and its outcome report) as one version; read them back.
+
+    Without `root`, the version goes to a fresh folder under the shared checkpoint folder.
+    """
+    if root is None:
+        root = scratch_folder(spark, "published")
+    publish_version(spark, tables, root, label)
+    return {name: read_version(spark, root, label, name) for name in tables}
