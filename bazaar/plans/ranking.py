@@ -14,8 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bazaar.session import checkpoint_root
 
@@ -54,3 +57,55 @@ def positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return (ranked.join(starts, list(keys))
             .withColumn(position, F.col("_g") - F.col("_start") + 1)
             .drop("_g", "_start"))
+
+
+def running_totals(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Per-key running sum of `value` in `order`, and the running minimum of that sum.
+
+    Adds `_prefix` (sum of `value` over the key's rows up to and including this one)
+    and `_prefix_min` (the smallest `_prefix` so far). Rows are range-partitioned by
+    (key, order), so a hot key is spread over many tasks. Each partition computes
+    local sums in one vectorised pass; each (partition, key) segment's total and
+    local minimum then give the offsets, from a table with one row per segment.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranked = (df.orderBy(key, order).withColumn("_pid", F.shiftright(F.monotonically_increasing_id(), _POS_BITS))
+              .checkpoint(eager=True))
+    schema = StructType([*ranked.schema.fields, StructField("_lsum", LongType()), StructField("_lmin", LongType())])
+
+    def local(batches):
+        # One partition, sorted by (key, order): cumulative sums per key run, carried across batches.
+        carry_key, carry_sum, carry_min = None, 0, None
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(_lsum=pd.Series(dtype="int64"), _lmin=pd.Series(dtype="int64"))
+                continue
+            keys, vals = pdf[key], pdf[value].astype("int64")
+            run = (keys != keys.shift()).cumsum()
+            first = run == run.iloc[0]
+            continues = keys.iloc[0] == carry_key
+            csum = vals.groupby(run).cumsum()
+            if continues:
+                csum = csum.where(~first, csum + carry_sum)
+            cmin = csum.groupby(run).cummin()
+            if continues:
+                cmin = cmin.where(~first, np.minimum(cmin, carry_min))
+            carry_key, carry_sum, carry_min = keys.iloc[-1], int(csum.iloc[-1]), int(cmin.iloc[-1])
+            yield pdf.assign(_lsum=csum.to_numpy(), _lmin=cmin.to_numpy())
+
+    # mapInPandas keeps each partition's sorted order: no shuffle between the sort and the sums.
+    local_sums = ranked.mapInPandas(local, schema)
+    seg = local_sums.groupBy("_pid", key).agg(F.max_by("_lsum", order).alias("_total"), F.min("_lmin").alias("_m"))
+    # One row per (partition, key) segment: a hot key has at most one per partition.
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    seg = (seg.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+              .withColumn("_min_before", F.min(F.col("_before") + F.col("_m")).over(
+                  Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+              .select("_pid", key, "_before", "_min_before"))
+    out = local_sums.join(seg, ["_pid", key])
+    prefix_min = F.least(F.coalesce(F.col("_min_before"), F.col("_before") + F.col("_lmin")),
+                         F.col("_before") + F.col("_lmin"))
+    return (out.withColumn("_prefix", (F.col("_before") + F.col("_lsum")).cast("long"))
+            .withColumn("_prefix_min", prefix_min.cast("long"))
+            .drop("_pid", "_lsum", "_lmin", "_before", "_min_before"))
