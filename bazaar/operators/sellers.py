@@ -82,10 +82,6 @@ SELLER_ORDER_RUNS = {
     "b": SellerOrderFilter(item_query="lamp", buyer_name="ri", end=dt.date(2022, 12, 31)),
 }
 
-LINE_STRUCT_FIELDS = ("line_id", "product_id", "product_name", "quantity", "unit_price_cents",
-                      "line_total_cents", "fulfilled_at")
-
-
 def seller_orders(order_items: DataFrame, order_headers: DataFrame, products: DataFrame,
                   members: DataFrame, flt: SellerOrderFilter, limit: int = 10) -> DataFrame:
     lines = (order_items.filter(F.col("seller_id").isNotNull())

@@ -22,6 +22,3 @@ def requests_for(requests: DataFrame, actions: str | Sequence[str], columns: Seq
     # one row per seq and aggregates by hash instead of by sort.
     return df.select(*dict.fromkeys(["seq", "ts", "action", *columns])).distinct()
 
-
-def unique_requests(requests: DataFrame) -> DataFrame:
-    return requests.dropDuplicates(["seq"])

@@ -13,7 +13,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.schemas import SCHEMAS
 from bazaar.session import scratch_folder
 from bazaar.tables import TABLE_NAMES, load_tables
 
@@ -87,10 +86,6 @@ def snapshot_tables(spark: SparkSession, source_root: str, target_root: str, lab
     return spark.createDataFrame(report, "table_name string, version string, rows long, same boolean")
 
 
-def declared_schema_matches(df: DataFrame, name: str) -> bool:
-    return [f.name for f in df.schema] == SCHEMAS[name].fieldNames()
-
-
 def snapshot_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_tables(spark, root, scratch_folder(spark, "snapshots"), "1")
 

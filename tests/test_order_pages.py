@@ -8,6 +8,7 @@ UTC = dt.timezone.utc
 
 
 def _tables(spark):
+    # Made-up members, products and orders for the test.
     members = spark.createDataFrame(
         [(1, "Marie Buyer", "1 Rue"), (2, "Seller Two", "2 Ave")], "id long, full_name string, address string")
     products = spark.createDataFrame([(10, "Desk lamp"), (11, "Chair")], "id long, name string")

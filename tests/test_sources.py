@@ -30,6 +30,7 @@ def test_csv_load_quarantines_bad_records(spark, scratch_dir):
     src = f"{scratch_dir}/bad/inventory"
     os.makedirs(src)
     with open(f"{src}/part.csv", "w") as fh:
+        # Made-up records for the test: two good rows, one short, one unparsable, one too long.
         fh.write('1,2,3\n4,5\n6,x,7\n8,9,10,11\n12,13,"14"\n')
     good, bad = csv_io.read_table_csv(spark, src, "inventory")
     assert sorted(r.user_id for r in good.collect()) == [1, 12]
