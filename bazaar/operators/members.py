@@ -148,11 +148,13 @@ def update_profiles(requests: DataFrame, members: DataFrame) -> ProfileResult:
 # Jobs over a folder of tables --------------------------------------------------------------
 
 def register_users_job(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the log's sign-ups; publish the grown member and balance tables and the outcomes."""
+    """Apply the log's sign-ups; publish the member and balance rows to append, and the outcomes."""
     t = load_tables(spark, root)
     res = register_users(t.requests, t.members, t.account_balance)
-    out = publish_tables(spark, {"outcomes": res.outcomes, "members": res.members,
-                                 "account_balance": res.account_balance})
+    out = publish_tables(spark, {"outcomes": res.outcomes,
+                                 "members_append": res.members.join(t.members.select("id"), "id", "left_anti"),
+                                 "account_balance_append": res.account_balance.join(
+                                     t.account_balance.select("user_id"), "user_id", "left_anti")})
     return out["outcomes"]
 
 
