@@ -62,7 +62,7 @@ def positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
 def running_totals(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Per-key running sum of `value` in `order`, and the running minimum of that sum.
 
-    Adds `_prefix` (sum of `value` over the key's rows up to and including this one)
+    Adds `_prefix` (sum of `value`, NULL counting as 0, over the key's rows up to and including this one)
     and `_prefix_min` (the smallest `_prefix` so far). Rows are range-partitioned by
     (key, order), so a hot key is spread over many tasks. Each partition computes
     local sums in one vectorised pass; each (partition, key) segment's total and
@@ -81,7 +81,7 @@ def running_totals(df: DataFrame, key: str, order: str, value: str) -> DataFrame
             if pdf.empty:
                 yield pdf.assign(_lsum=pd.Series(dtype="int64"), _lmin=pd.Series(dtype="int64"))
                 continue
-            keys, vals = pdf[key], pdf[value].astype("int64")
+            keys, vals = pdf[key], pdf[value].fillna(0).astype("int64")
             run = (keys != keys.shift()).cumsum()
             first = run == run.iloc[0]
             continues = keys.iloc[0] == carry_key

@@ -1,5 +1,7 @@
 """Registration and profile updates against a one-request-at-a-time model."""
 
+import pytest
+
 from bazaar.operators import members as mem
 from bazaar.tables import load_tables
 
@@ -17,8 +19,9 @@ def _requests(t, action):
     return sorted(out, key=lambda r: r.seq)
 
 
-def test_register_matches_sequential_model(spark, sf001):
-    t = load_tables(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_register_matches_sequential_model(spark, data_root, folder):
+    t = load_tables(spark, f"{data_root}/{folder}")
     res = mem.register_users(t.requests, t.members, t.account_balance)
     got = {r.seq: (r.status, tuple(r.errors), r.user_id, r.email) for r in res.outcomes.collect()}
     taken = {r.email for r in t.members.select("email").collect()}
@@ -40,8 +43,9 @@ def test_register_matches_sequential_model(spark, sf001):
     assert res.members.count() == t.members.count() + sum(1 for v in want.values() if v[0] == "created")
 
 
-def test_profile_updates_match_sequential_model(spark, sf001):
-    t = load_tables(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_updates_match_sequential_model(spark, data_root, folder):
+    t = load_tables(spark, f"{data_root}/{folder}")
     got = {r.seq: (r.status, r.error, r.email, r.full_name, r.address)
            for r in mem.update_profiles(t.requests, t.members).outcomes.collect()}
     state = {r.id: {"email": r.email, "full_name": r.full_name, "address": r.address} for r in t.members.collect()}
