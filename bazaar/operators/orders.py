@@ -192,6 +192,32 @@ def reassigned_order_items(order_items: DataFrame, moves: DataFrame) -> DataFram
                       .alias("seller_id"), "quantity", "unit_price_cents", "fulfilled_at")
 
 
+def order_detail(order_headers: DataFrame, order_items: DataFrame, products: DataFrame,
+                 members: DataFrame) -> DataFrame:
+    """Every order with its nullable buyer and its lines with product and seller names.
+
+    The total is the sum of the line totals, or the header's total when that sum is
+    0 (as for an order without lines). Orders without lines are kept.
+    """
+    names = members.select(F.col("id").alias("seller_id"), F.col("full_name").alias("seller_name"))
+    lines = (order_items
+             .join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")),
+                   "product_id", "left")
+             .join(names, "seller_id", "left"))
+    line = F.struct(F.col("id").alias("line_id"), "product_id", "product_name", "seller_id", "seller_name",
+                    "quantity", "unit_price_cents", line_total(), "fulfilled_at")
+    per_order = lines.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(line)).alias("lines"),
+        F.sum(F.col("quantity").cast("long") * F.col("unit_price_cents")).alias("_lines_total"))
+    buyers = members.select(F.col("id").alias("buyer_id"), F.col("full_name").alias("buyer_name"))
+    total = F.coalesce(F.nullif(F.col("_lines_total"), F.lit(0)), F.col("total_cents")).cast("long")
+    return (order_headers.withColumnRenamed("id", "order_id").join(per_order, "order_id", "left")
+            .join(buyers, "buyer_id", "left")
+            .select("order_id", "created_at", "buyer_id", "buyer_name", "fulfilled",
+                    F.col("total_cents").alias("header_total_cents"), total.alias("total_cents"),
+                    F.coalesce(F.col("lines"), F.array().cast(per_order.schema["lines"].dataType)).alias("lines")))
+
+
 # Jobs over a folder of tables --------------------------------------------------------------
 
 def purchase_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -233,6 +259,11 @@ def purchase_page_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return runs[0].unionByName(runs[1])
 
 
+def order_detail_job(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return order_detail(t.order_headers, t.order_items, t.products, t.members)
+
+
 def reassign_self_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Move self-bought lines to another seller; publish the new order_items and the moves."""
     t = load_tables(spark, root)

@@ -45,3 +45,20 @@ def test_seller_page_excludes_noon_of_end_day(spark):
     top = {r.order_id: r for r in everything}
     assert top[100].item_count == 4 and top[100].position == 1 and not top[100].lines_fulfilled
     assert [ln.line_id for ln in top[100].lines] == [1000, 1001]
+
+
+def test_order_detail_totals(spark):
+    members, products, headers, items = _tables(spark)
+    extra = spark.createDataFrame([(102, None, dt.datetime(2023, 1, 1, tzinfo=UTC), 500, False)],
+                                  "id long, buyer_id long, created_at timestamp, total_cents long, fulfilled boolean")
+    rows = {r.order_id: r for r in orders.order_detail(headers.unionByName(extra), items, products, members).collect()}
+    assert rows[102].total_cents == 500 and rows[102].lines == [] and rows[102].buyer_name is None
+    assert rows[100].total_cents == 1100 and rows[100].header_total_cents == 900
+    assert [ln.seller_name for ln in rows[100].lines] == ["Seller Two", "Seller Two"]
+
+
+def test_date_parameters():
+    from bazaar.functions.dates import parse_filter_time
+    assert parse_filter_time("2024-03-01") == dt.datetime(2024, 3, 1, tzinfo=UTC)
+    assert parse_filter_time(" 2024-03-01T09:30 ") == dt.datetime(2024, 3, 1, 9, 30, tzinfo=UTC)
+    assert parse_filter_time("03/01/2024") is None and parse_filter_time(None) is None
