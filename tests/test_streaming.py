@@ -53,8 +53,8 @@ def test_ledger_stream_equals_batch(spark, sf001, scratch_dir):
     got = {r.user_id: (r.balance_cents, r.applied, r.rejected, r.invalid)
            for r in ledger_stream.ledger_balances(spark, work, t.members, t.account_balance).collect()}
     checked = ledger.validate_amounts(t.requests)
-    outcome = ledger.apply_ledger(checked.filter(F.col("status") == "ok"), t.members, t.account_balance,
-                                  t.balance_tx).outcomes.collect()
+    outcome = sorted(ledger.apply_ledger(checked.filter(F.col("status") == "ok"), t.members, t.account_balance,
+                                         t.balance_tx).outcomes.collect(), key=lambda r: r.seq)
     members = {r.id for r in t.members.collect()}
     want = {r.user_id: [r.balance_cents, 0, 0, 0] for r in t.account_balance.collect() if r.user_id in members}
     for r in outcome:
