@@ -7,7 +7,6 @@ only trust versions that carry the marker, so a half-written version is invisibl
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +40,9 @@ def publish_version(spark: SparkSession, tables: Mapping[str, DataFrame], root:
         raise FileExistsError(f"version {label} already exists under {root}")
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
-    stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-    (spark.createDataFrame([(label, len(tables), stamp)], "label string, tables int, written_at string")
-     .coalesce(1).write.mode("errorifexists").json(f"{base}/{MARKER}"))
+    # The marker is an empty file, created only after every table's write has committed.
+    fs, marker = _fs(spark, f"{base}/{MARKER}")
+    fs.create(marker, False).close()
     return base
 
 
