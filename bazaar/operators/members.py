@@ -2,8 +2,8 @@
 
 E-mail uniqueness across a batch is decided relationally: for every e-mail, the
 earliest statically valid claim (by seq) wins, unless a starting member already
-holds it. Only the per-member view "the member as left by earlier requests"
-needs an ordered fold, and that fold is keyed by member.
+holds it. The member as left by earlier requests is a running last value per
+field; an ordered fold is kept only for members sharing their starting e-mail.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from bazaar.functions.text import normalise_email, strip, strip_or_empty
 from bazaar.plans.folds import fold_by_key
 from bazaar.plans.ids import assign_dense_ids, current_max
+from bazaar.plans.ranking import running_last
 from bazaar.sources.requests import requests_for
 from bazaar.sources.snapshots import publish_tables
 from bazaar.tables import load_tables
@@ -107,6 +108,16 @@ class ProfileResult:
 
 
 def update_profiles(requests: DataFrame, members: DataFrame) -> ProfileResult:
+    """Apply partial profile updates per member in seq order.
+
+    Whether an e-mail is in use is decided for all requests at once: a claim is
+    blocked by any other starting holder, or by an earlier first valid claim of
+    another member. When a member's starting e-mail has no exact duplicate, an
+    in-use e-mail can never be their current one, so every request's outcome is
+    fixed row by row, and the member's state after it is the last accepted value
+    of each field (`running_last`, spread over tasks even for a hot member). Only
+    members whose starting e-mail another member also holds go through the fold.
+    """
     r = requests_for(requests, "update_profile", ["user_id", "email", "full_name", "address"])
     req = r.select("seq", "user_id", normalise_email("email").alias("new_email"),
                    strip("full_name").alias("new_full_name"), strip("address").alias("new_address"))
@@ -129,12 +140,28 @@ def update_profiles(requests: DataFrame, members: DataFrame) -> ProfileResult:
                                & (F.col("_claimer") != F.col("user_id"))).alias("_in_use")))
     ready = (known.join(flagged, "seq", "left")
              .withColumn("in_use", F.coalesce("_in_use", F.lit(False))).drop("_in_use"))
-    folded = fold_by_key(ready, ["user_id"], ["seq"], _profile_start, _profile_step, _PROFILE_SCHEMA)
+    shared = (members.groupBy("email").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+              .join(members.select("email", F.col("id").alias("user_id")), "email").select("user_id"))
+
+    e, fn, ad = F.col("new_email"), F.col("new_full_name"), F.col("new_address")
+    error = (F.when(e.isNotNull() & ~e.contains("@"), F.lit(EMAIL_NEEDS_AT))
+             .when(e.isNotNull() & F.col("in_use"), F.lit(EMAIL_IN_USE))
+             .when(fn.isNotNull() & (fn == ""), F.lit(NAME_REQUIRED))
+             .when(ad.isNotNull() & (ad == ""), F.lit(ADDRESS_REQUIRED)))
+    decided = ready.join(shared, "user_id", "left_anti").withColumn("error", error).select(
+        "seq", "user_id", "error", "m_email", "m_full_name", "m_address",
+        *[F.when(F.col("error").isNull(), F.col(f"new_{c}")).alias(c) for c in ("email", "full_name", "address")])
+    current = running_last(decided, "user_id", "seq", ["email", "full_name", "address"])
+    relational = current.select(
+        "seq", "user_id", F.when(F.col("error").isNull(), F.lit("updated")).otherwise(F.lit("rejected")).alias("status"),
+        "error", *[F.coalesce(F.col(c), F.col(f"m_{c}")).alias(c) for c in ("email", "full_name", "address")])
+    folded = fold_by_key(ready.join(shared, "user_id", "left_semi"), ["user_id"], ["seq"], _profile_start,
+                         _profile_step, _PROFILE_SCHEMA)
     missing = (req.join(m, "user_id", "left_anti")
                .select("seq", "user_id", F.lit("not_found").alias("status"), F.lit(None).cast("string").alias("error"),
                        F.lit(None).cast("string").alias("email"), F.lit(None).cast("string").alias("full_name"),
                        F.lit(None).cast("string").alias("address")))
-    outcomes = folded.unionByName(missing)
+    outcomes = relational.unionByName(folded).unionByName(missing).checkpoint(eager=True)
     final = (outcomes.filter(F.col("status") == "updated").groupBy("user_id")
              .agg(F.max_by(F.struct("email", "full_name", "address"), "seq").alias("s")))
     new_members = (members.join(final.withColumnRenamed("user_id", "id"), "id", "left")

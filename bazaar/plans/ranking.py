@@ -109,3 +109,53 @@ def running_totals(df: DataFrame, key: str, order: str, value: str) -> DataFrame
     return (out.withColumn("_prefix", (F.col("_before") + F.col("_lsum")).cast("long"))
             .withColumn("_prefix_min", prefix_min.cast("long"))
             .drop("_pid", "_lsum", "_lmin", "_before", "_min_before"))
+
+
+def running_last(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
+    """Per key, each of `cols` replaced by its last non-null value up to this row in `order`.
+
+    Laid out like `running_totals`: range-partitioned by (key, order), forward-filled
+    inside each partition in one vectorised pass, then completed from the last value
+    of the key's earlier segments (one row per partition and key).
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranked = (df.orderBy(key, order).withColumn("_pid", F.shiftright(F.monotonically_increasing_id(), _POS_BITS))
+              .checkpoint(eager=True))
+    filled = {c: f"_f_{c}" for c in cols}
+    schema = StructType([*ranked.schema.fields,
+                         *[StructField(filled[c], ranked.schema[c].dataType) for c in cols]])
+
+    def local(batches):
+        # One partition, sorted by (key, order): forward fill per key run, carried across batches.
+        carry_key, carry = None, dict.fromkeys(cols)
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(**{filled[c]: pdf[c] for c in cols})
+                continue
+            keys = pdf[key]
+            run = (keys != keys.shift()).cumsum()
+            continues = keys.iloc[0] == carry_key
+            out = {}
+            for c in cols:
+                col = pdf[c].astype(object)
+                if continues and carry[c] is not None and pd.isna(col.iloc[0]):
+                    col = col.copy()
+                    col.iloc[0] = carry[c]
+                out[filled[c]] = col.groupby(run).ffill()
+                last = out[filled[c]].iloc[-1]
+                carry[c] = None if pd.isna(last) else last
+            carry_key = keys.iloc[-1]
+            yield pdf.assign(**out)
+
+    local_filled = ranked.mapInPandas(local, schema)
+    last_in_segment = [F.max_by(F.struct(F.col(order).alias("o"), F.col(c).alias("v")),
+                                F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_s_{c}") for c in cols]
+    seg = local_filled.groupBy("_pid", key).agg(*last_in_segment)
+    # One row per (partition, key) segment: the newest non-null value of earlier segments.
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.select("_pid", key, *[F.max(F.when(F.col(f"_s_{c}.v").isNotNull(), F.col(f"_s_{c}")))
+                                    .over(earlier)["v"].alias(f"_e_{c}") for c in cols])
+    out = local_filled.join(seg, ["_pid", key])
+    return out.select(*[F.coalesce(F.col(filled[c]), F.col(f"_e_{c}")).alias(c) if c in filled else F.col(c)
+                        for c in df.columns])

@@ -80,3 +80,28 @@ def test_profile_updates_match_sequential_model(spark, data_root, folder):
                 cur["address"] = ad
         want[r.seq] = ("rejected" if err else "updated", err, cur["email"], cur["full_name"], cur["address"])
     assert got == want and len(want) > 50
+
+
+def test_profile_updates_with_shared_starting_email(spark):
+    # Made-up members for the test; 1 and 2 start with the same e-mail.
+    members = spark.createDataFrame(
+        [(1, "a@x", "Ann", "1 St", "", None), (2, "a@x", "Bo", "2 St", "", None), (3, "c@x", "Cy", "3 St", "", None)],
+        "id long, email string, full_name string, address string, password_hash string, created_at timestamp")
+    members = members.selectExpr("*", "cast(null as array<int>) cart", "cast(null as array<int>) purchases")
+    rows = [(1, 1, "a@x", None, None), (2, 3, " A@X ", None, None), (3, 2, "b@x", None, None),
+            (4, 2, "a@x", None, None), (5, 3, None, "  ", None), (6, 3, "d@x", "Cyd", None), (7, 9, "z@x", None, None)]
+    requests = spark.createDataFrame(
+        [(s, None, u, "update_profile", e, n, a) for s, u, e, n, a in rows],
+        "seq long, ts timestamp, user_id long, action string, email string, full_name string, address string")
+    res = mem.update_profiles(requests, members)
+    got = {r.seq: (r.status, r.error, r.email, r.full_name) for r in res.outcomes.collect()}
+    assert got == {
+        1: ("updated", None, "a@x", "Ann"),
+        2: ("rejected", mem.EMAIL_IN_USE, "c@x", "Cy"),
+        3: ("updated", None, "b@x", "Bo"),
+        4: ("rejected", mem.EMAIL_IN_USE, "b@x", "Bo"),
+        5: ("rejected", mem.NAME_REQUIRED, "c@x", "Cy"),
+        6: ("updated", None, "d@x", "Cyd"),
+        7: ("not_found", None, None, None),
+    }
+    assert {r.id: r.email for r in res.members.collect()} == {1: "a@x", 2: "b@x", 3: "d@x"}

@@ -66,3 +66,20 @@ def test_hot_member_ledger_matches_sequential_model(spark):
             bal[user] = b + d
             want[seq] = ("applied", b + d)
     assert got == want
+
+
+def test_running_last_matches_python(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(3000):
+        k = 1 if i % 2 else rng.randrange(2, 30)
+        rows.append((k, i, rng.choice([None, None, "a", "b", "c"]), rng.choice([None, f"x{i}"])))
+    df = spark.createDataFrame(rows, "k long, s long, u string, w string").repartition(9)
+    got = {(r.k, r.s): (r.u, r.w) for r in ranking.running_last(df, "k", "s", ["u", "w"]).collect()}
+    last, want = {}, {}
+    for k, s, u, w in sorted(rows, key=lambda r: (r[0], r[1])):
+        cur = last.setdefault(k, [None, None])
+        cur[0] = u if u is not None else cur[0]
+        cur[1] = w if w is not None else cur[1]
+        want[(k, s)] = tuple(cur)
+    assert got == want
