@@ -329,3 +329,21 @@ WITH self AS (
 SELECT s.line_id, s.order_id, s.buyer_id, s.product_id, s.seller_id AS old_seller_id, c.user_id AS new_seller_id
 FROM self s LEFT JOIN cand c ON c.line_id = s.line_id AND c.rk = 1
 """
+
+PURCHASE_PAGE_COUNTS_SQL = """
+WITH lines AS (
+  SELECT o.buyer_id, i.order_id, o.created_at, p.name AS product_name, m.full_name AS seller_name
+  FROM order_items i JOIN order_headers o ON o.id = i.order_id
+  LEFT JOIN products p ON p.id = i.product_id
+  LEFT JOIN members m ON m.id = i.seller_id
+  WHERE o.buyer_id IS NOT NULL
+), runs AS (
+  SELECT 'a' AS run, buyer_id, order_id FROM lines
+  UNION ALL
+  SELECT 'b', buyer_id, order_id FROM lines
+  WHERE product_name ILIKE '%lamp%' AND seller_name ILIKE '%ri%' AND created_at < TIMESTAMPTZ '2023-01-01 00:00:00+00'
+), c AS (SELECT run, buyer_id, count(DISTINCT order_id) AS n FROM runs GROUP BY 1, 2)
+SELECT r.run, m.id AS user_id, coalesce(c.n, 0) AS order_count,
+       CAST(greatest(1, ceil(coalesce(c.n, 0) / 20)) AS BIGINT) AS pages
+FROM members m CROSS JOIN (VALUES ('a'), ('b')) r(run) LEFT JOIN c ON c.run = r.run AND c.buyer_id = m.id
+"""
