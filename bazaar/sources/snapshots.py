@@ -1,12 +1,16 @@
-"""Versioned table sets: write every table under a new version folder, publish the
-version with a marker only after all tables are complete, and read versions back.
-
-A version folder is never rewritten: writing an existing label fails. Readers
-only trust versions that carry the marker, so a half-written version is invisible.
+"""Versioned table sets: write every table under a new version, publish the version
+with a marker only after all tables are complete, and read versions back.
+
+Each publishing attempt writes into its own folder below the version
+(`v=<label>/attempt-<id>/<table>`); the attempt that completes drops the marker
+file into its folder. A version with a marked attempt is never written again, and
+readers only see the marked attempt, so a run that dies half-way leaves nothing
+visible and a rerun can publish the same label.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,27 +37,37 @@ def version_path(root: str, label: str) -> str:
     return f"{root.rstrip('/')}/v={label}"
 
 
+def published_attempt(spark: SparkSession, root: str, label: str) -> str | None:
+    """Folder of the version's published attempt, or None while it is unpublished."""
+    fs, pattern = _fs(spark, f"{version_path(root, label)}/attempt-*/{MARKER}")
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    return str(found[0].getPath().getParent().toString())
+
+
 def publish_version(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, label: str) -> str:
-    """Write each table to root/v=label/name, then the marker. Refuses an existing version."""
-    base = version_path(root, label)
-    if path_exists(spark, base):
-        raise FileExistsError(f"version {label} already exists under {root}")
+    """Write each table to a fresh attempt folder of version `label`, then mark it published."""
+    if published_attempt(spark, root, label) is not None:
+        raise FileExistsError(f"version {label} is already published under {root}")
+    attempt = f"{version_path(root, label)}/attempt-{uuid.uuid4().hex[:12]}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
     # The marker is an empty file, created only after every table's write has committed.
-    fs, marker = _fs(spark, f"{base}/{MARKER}")
+    fs, marker = _fs(spark, f"{attempt}/{MARKER}")
     fs.create(marker, False).close()
-    return base
+    return attempt
 
 
 def is_published(spark: SparkSession, root: str, label: str) -> bool:
-    return path_exists(spark, f"{version_path(root, label)}/{MARKER}")
+    return published_attempt(spark, root, label) is not None
 
 
 def read_version(spark: SparkSession, root: str, label: str, name: str) -> DataFrame:
-    if not is_published(spark, root, label):
+    attempt = published_attempt(spark, root, label)
+    if attempt is None:
         raise FileNotFoundError(f"version {label} is not published under {root}")
-    return spark.read.parquet(f"{version_path(root, label)}/{name}")
+    return spark.read.parquet(f"{attempt}/{name}")
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:

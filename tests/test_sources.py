@@ -55,3 +55,17 @@ def test_snapshot_versions_are_immutable(spark, sf0001, scratch_dir):
         snapshots.publish_version(spark, {"members": load_tables(spark, sf0001).members},
                                   f"{scratch_dir}/snap", "v1")
     assert out.filter(F.col("rows") <= 0).count() == 0
+
+
+def test_unfinished_attempt_stays_invisible(spark, sf0001, scratch_dir):
+    t = load_tables(spark, sf0001)
+    root = f"{scratch_dir}/versions"
+    # A run that died after writing one table: its attempt folder has no marker.
+    t.members.write.parquet(f"{snapshots.version_path(root, 'v2')}/attempt-dead/members")
+    assert not snapshots.is_published(spark, root, "v2")
+    with pytest.raises(FileNotFoundError):
+        snapshots.read_version(spark, root, "v2", "members")
+    snapshots.publish_version(spark, {"members": t.members}, root, "v2")
+    assert snapshots.read_version(spark, root, "v2", "members").count() == t.members.count()
+    with pytest.raises(FileExistsError):
+        snapshots.publish_version(spark, {"members": t.members}, root, "v2")
