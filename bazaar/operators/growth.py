@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bazaar.plans.ids import current_max
 from bazaar.plans.ranking import global_positions
+from bazaar.sources.snapshots import publish_tables
 from bazaar.tables import load_tables
 
 START = 1_577_836_800          # 2020-01-01 UTC, seconds
@@ -150,4 +151,6 @@ def grow_tables(spark: SparkSession, t, factor: float = 2.0, seed: int = 0) -> G
 
 
 def grow_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    return grow_tables(spark, load_tables(spark, root)).report
+    """Double the core tables and publish the grown set with its size report."""
+    res = grow_tables(spark, load_tables(spark, root))
+    return publish_tables(spark, {**res.tables, "report": res.report})["report"]
