@@ -18,6 +18,31 @@ JOB_SETTINGS: dict[str, str] = {
 }
 
 
+# Target bytes per task for scans and shuffles: large enough to amortise task
+# overhead, small enough that a sort or hash aggregate fits in executor memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, executor_cores: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for a run reading `input_bytes` on `executor_cores` cores in total.
+
+    Shuffle partitions start at one per `partition_bytes` of input (at least two
+    waves of tasks); adaptive execution then coalesces small partitions and splits
+    skewed join partitions above five times the median.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // partition_bytes))
+    return {
+        **JOB_SETTINGS,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     builder = SparkSession.builder.master(master).appName("bazaar")
     settings = {**JOB_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions),

@@ -83,3 +83,12 @@ def test_running_last_matches_python(spark):
         cur[1] = w if w is not None else cur[1]
         want[(k, s)] = tuple(cur)
     assert got == want
+
+
+def test_cluster_settings_scale_with_input():
+    from bazaar.session import cluster_settings
+    big = cluster_settings(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = cluster_settings(10 * 1024 ** 2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert big["spark.sql.adaptive.enabled"] == "true"
