@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 
 from bazaar.session import scratch_folder
 from bazaar.streaming.source import (REQUEST_FILES, batch_writer, latest_per_key, request_stream, run_available,
-                                     without_copies)
+                                     state_partitions, without_copies)
 
 
 def ingest_requests(spark: SparkSession, folder: str, work: str, glob: str = REQUEST_FILES,
                     files_per_trigger: int = 1) -> None:
     """Process every request file available now; rerunning with the same `work` resumes."""
     stream = request_stream(spark, folder, glob, files_per_trigger)
-    kept = (without_copies(stream).writeStream.format("parquet").partitionBy("action")
-            .option("path", f"{work}/by_action").option("checkpointLocation", f"{work}/_checkpoints/kept")
-            .trigger(availableNow=True).start())
-    raw = (stream.groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
-           .writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/raw_counts"))
-           .option("checkpointLocation", f"{work}/_checkpoints/raw").trigger(availableNow=True).start())
+    with state_partitions(spark):
+        kept = (without_copies(stream).writeStream.format("parquet").partitionBy("action")
+                .option("path", f"{work}/by_action").option("checkpointLocation", f"{work}/_checkpoints/kept")
+                .trigger(availableNow=True).start())
+        raw = (stream.groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
+               .writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/raw_counts"))
+               .option("checkpointLocation", f"{work}/_checkpoints/raw").trigger(availableNow=True).start())
     run_available(kept)
     run_available(raw)
 

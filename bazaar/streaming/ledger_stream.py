@@ -22,7 +22,7 @@ from bazaar.operators.ledger import checked_amounts
 from bazaar.plans.ids import assign_dense_ids, current_max
 from bazaar.session import scratch_folder
 from bazaar.streaming.source import (REQUEST_FILES, batch_writer, latest_per_key, request_stream, run_available,
-                                     without_copies)
+                                     state_partitions, without_copies)
 from bazaar.tables import load_tables
 
 _OUT = ("kind string, user_id long, balance_cents long, applied long, rejected long, invalid long, "
@@ -70,8 +70,9 @@ def run_ledger_stream(spark: SparkSession, folder: str, members: DataFrame, acco
                 .withColumn("_member", F.coalesce("_member", F.lit(False))))
     updates = enriched.groupBy("user_id").applyInPandasWithState(
         _apply, _OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
-    query = (updates.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/updates"))
-             .option("checkpointLocation", f"{work}/_checkpoints/ledger").trigger(availableNow=True).start())
+    with state_partitions(spark):
+        query = (updates.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/updates"))
+                 .option("checkpointLocation", f"{work}/_checkpoints/ledger").trigger(availableNow=True).start())
     run_available(query)
 
 

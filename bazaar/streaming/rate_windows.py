@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaar.session import scratch_folder
 from bazaar.streaming.source import (LATENESS, REQUEST_FILES, batch_writer, latest_per_key, request_stream,
-                                     run_available, without_copies)
+                                     run_available, state_partitions, without_copies)
 
 WINDOW = "1 hour"
 
@@ -30,10 +30,11 @@ def count_request_windows(spark: SparkSession, folder: str, work: str, glob: str
              .withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["hour", "action", "user_id"])
              .groupBy(F.window("ts", WINDOW).alias("w"), "action").agg(F.count(F.lit(1)).alias("distinct_users"))
              .select(F.col("w.start").alias("window_start"), "action", "distinct_users"))
-    q1 = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/requests"))
-          .option("checkpointLocation", f"{work}/_checkpoints/requests").trigger(availableNow=True).start())
-    q2 = (users.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/users"))
-          .option("checkpointLocation", f"{work}/_checkpoints/users").trigger(availableNow=True).start())
+    with state_partitions(spark):
+        q1 = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/requests"))
+              .option("checkpointLocation", f"{work}/_checkpoints/requests").trigger(availableNow=True).start())
+        q2 = (users.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/users"))
+              .option("checkpointLocation", f"{work}/_checkpoints/users").trigger(availableNow=True).start())
     run_available(q1)
     run_available(q2)
 

@@ -13,7 +13,8 @@ key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,23 @@ def batch_writer(out: str):
     return write
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start stateful queries with about two state partitions per core.
+
+    A stateful query keeps one state store per shuffle partition and fixes that
+    number in its checkpoint on the first run (restarts reuse it), so it is set
+    from the cluster's parallelism rather than left at a batch-oriented default.
+    The session's own setting is restored once the queries have started.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with trigger(availableNow=True); surface its failure."""
     query.awaitTermination()

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from bazaar.operators.review_writes import VOTE_ACTIONS
 from bazaar.session import scratch_folder
 from bazaar.streaming.source import (REQUEST_FILES, batch_writer, latest_per_key, request_stream, run_available,
-                                     without_copies)
+                                     state_partitions, without_copies)
 from bazaar.tables import load_tables
 
 _OUT = "user_id long, review_id long, subject string, vote_value int, created_at timestamp"
@@ -61,8 +61,9 @@ def run_vote_stream(spark: SparkSession, folder: str, review_votes: DataFrame, p
     seeded = clicks.join(stored, PAIR, "left")
     changes = seeded.groupBy(*PAIR).applyInPandasWithState(_toggle, _OUT, _STATE, "update",
                                                            GroupStateTimeout.NoTimeout)
-    query = (changes.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/pairs"))
-             .option("checkpointLocation", f"{work}/_checkpoints/votes").trigger(availableNow=True).start())
+    with state_partitions(spark):
+        query = (changes.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/pairs"))
+                 .option("checkpointLocation", f"{work}/_checkpoints/votes").trigger(availableNow=True).start())
     run_available(query)
 
 
