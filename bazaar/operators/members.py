@@ -191,3 +191,30 @@ def update_profiles_job(spark: SparkSession, root: str) -> DataFrame:
     res = update_profiles(t.requests, t.members)
     out = publish_tables(spark, {"outcomes": res.outcomes, "members": res.members})
     return out["outcomes"]
+
+
+# Reference SQL (DuckDB, tables as views) for the tests --------------------------------------
+
+REGISTER_USERS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, email, full_name, address FROM requests WHERE action = 'register'),
+n AS (
+  SELECT seq, lower(regexp_replace(coalesce(email, ''), '^\\s+|\\s+$', '', 'g')) AS email,
+         regexp_replace(coalesce(full_name, ''), '^\\s+|\\s+$', '', 'g') AS full_name,
+         regexp_replace(coalesce(address, ''), '^\\s+|\\s+$', '', 'g') AS address
+  FROM r
+), e AS (
+  SELECT *, list_filter([CASE WHEN NOT contains(email, '@') THEN 'email must contain @' END,
+                         CASE WHEN full_name = '' THEN 'full_name is required' END,
+                         CASE WHEN address = '' THEN 'address is required' END], lambda x: x IS NOT NULL) AS errs
+  FROM n
+), w AS (
+  SELECT email, min(seq) AS seq FROM e
+  WHERE len(errs) = 0 AND email NOT IN (SELECT email FROM members) GROUP BY 1
+), d AS (SELECT e.*, w.seq IS NOT NULL AS wins FROM e LEFT JOIN w USING (seq))
+SELECT seq, CASE WHEN wins THEN 'created' ELSE 'rejected' END AS status,
+       CASE WHEN len(errs) = 0 AND NOT wins THEN ['email already registered'] ELSE errs END AS errors,
+       CASE WHEN wins THEN (SELECT max(id) FROM members) + row_number() OVER (PARTITION BY wins ORDER BY seq) END
+         AS user_id,
+       email, full_name, address
+FROM d
+"""

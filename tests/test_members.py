@@ -105,3 +105,10 @@ def test_profile_updates_with_shared_starting_email(spark):
         7: ("not_found", None, None, None),
     }
     assert {r.id: r.email for r in res.members.collect()} == {1: "a@x", 2: "b@x", 3: "d@x"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_registration_matches_reference_sql(spark, data_root, folder):
+    from tests.helpers import assert_same, duck
+    root = f"{data_root}/{folder}"
+    assert_same(mem.register_users_job(spark, root), duck(root), mem.REGISTER_USERS_SQL) > 0
