@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,10 +52,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`, registered for checkpoint().
+    """The folder named by `spark.checkpoint.dir`, registered for checkpoint().
 
-    On a cluster this must be a folder every executor can reach; it is never
-    invented here.
+    On a cluster every executor must reach it. Without that setting a folder below the
+    warehouse serves, which executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -64,10 +63,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-        # A single-machine session has no shared storage to name; its own scratch folder serves.
-        configured = tempfile.mkdtemp(prefix="bazaar-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
