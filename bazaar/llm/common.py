@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -24,9 +25,16 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage: what follows no longer depends on the executors that computed
     `df`, and several readers share one computation.
     """
-    path = scratch_folder(df.sparkSession, purpose)
+    spark, schema = df.sparkSession, df.schema
+    path = scratch_folder(spark, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does once their plans are collected as garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def text_column(docs: DataFrame, name: str = "text"):
