@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 
-BLOCK_BYTES = 96
+BLOCK_BYTES = 128
 SLICE_BYTES = 1 << 20  # bytes worked on at once; longer texts are cut into overlapping slices
 _PLACE = np.uint64((1 << 22) - 1)
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
