@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.session import scratch_folder
-from bazaar.streaming.source import (REQUEST_FILES, batch_writer, latest_per_key, request_stream, run_available,
+from bazaar.streaming.source import (REQUEST_FILES, batch_writer, latest_per_key, request_log, request_stream, run_available,
                                      state_partitions, without_copies)
 
 
@@ -42,5 +42,6 @@ def ingest_summary(spark: SparkSession, work: str) -> DataFrame:
 
 def request_log_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_folder(spark, "request-ingest")
-    ingest_requests(spark, root, work, glob="requests.parquet")
+    folder, glob = request_log(spark, root)
+    ingest_requests(spark, folder, work, glob)
     return ingest_summary(spark, work)

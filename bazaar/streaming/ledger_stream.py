@@ -1,83 +1,60 @@
-"""Balance requests applied continuously, one member's state per key.
-
-Each micro-batch validates its balance requests (stateless column checks),
-attaches the member flag and stored opening balance by a stream-static join, and
-hands each member's requests, in seq order, to `applyInPandasWithState`. The
-state holds the running balance and the applied / rejected / invalid counts; it
-is checkpointed, so a restart resumes where the last committed batch ended.
-Accepted deltas are written once per batch and numbered after the stored ledger
-in seq order when read.
+"""Balance requests applied continuously, with the same result for any split of the log.
+
+Each micro-batch stores its balance requests and applies the batch ledger to all
+stored requests of the members it touches, starting from their opening balance. A
+request that arrives after later ones thus still takes effect in its own place.
+Each batch writes its members' balances and accepted ledger entries, which replace
+those of earlier batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from bazaar.operators.ledger import checked_amounts
+from bazaar.operators.ledger import apply_ledger, validate_amounts
 from bazaar.plans.ids import assign_dense_ids, current_max
 from bazaar.session import scratch_folder
-from bazaar.streaming.source import (REQUEST_FILES, batch_writer, latest_per_key, request_stream, run_available,
-                                     state_partitions, without_copies)
+from bazaar.sources.snapshots import publish_tables
+from bazaar.streaming.source import REQUEST_FILES, recompute_touched, request_log, request_stream, run_available
 from bazaar.tables import load_tables
 
-_OUT = ("kind string, user_id long, balance_cents long, applied long, rejected long, invalid long, "
-        "seq long, ts timestamp, delta_cents long, note string")
-_STATE = "balance long, applied long, rejected long, invalid long"
-
-
-def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # One member's requests of one micro-batch: bounded by the batch size.
-    rows = pd.concat(list(batches)).sort_values("seq")
-    member = bool(rows["_member"].iloc[0])
-    if state.exists:
-        balance, applied, rejected, invalid = state.get
-    else:
-        opening = rows["opening"].iloc[0]
-        balance, applied, rejected, invalid = (0 if pd.isna(opening) else int(opening)), 0, 0, 0
-    entries = []
-    for r in rows.itertuples(index=False):
-        if r.status != "ok":
-            invalid += 1
-            continue
-        if not member:
-            continue
-        after = balance + int(r.delta_cents)
-        if after < 0:
-            rejected += 1
-        else:
-            balance, applied = after, applied + 1
-            entries.append(("entry", key[0], None, None, None, None, int(r.seq), r.ts, int(r.delta_cents), r.note))
-    state.update((balance, applied, rejected, invalid))
-    summary = [("summary", key[0], balance, applied, rejected, invalid, None, None, None, None)] if member else []
-    cols = [c.split()[0] for c in _OUT.split(", ")]
-    yield pd.DataFrame(summary + entries, columns=cols)
+
+def _updates(history: DataFrame, members: DataFrame, account_balance: DataFrame) -> DataFrame:
+    """Summary and ledger entries of every member with requests in `history`."""
+    checked = validate_amounts(history)
+    known = checked.join(members.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    # The stored ledger only numbers new entries, which happens when they are read.
+    outcomes = apply_ledger(known.filter("status = 'ok'"), members, account_balance, None).outcomes.select("seq", "balance_after", F.col("status").alias("outcome"))
+    judged = known.join(outcomes, "seq", "left")
+    applied = F.col("outcome") == "applied"
+    summary = (judged.groupBy("user_id")
+               .agg(F.max_by("balance_after", F.when(applied, F.col("seq"))).alias("balance"), F.count_if(applied).alias("applied"),
+                    F.count_if(F.col("outcome") == "rejected").alias("rejected"), F.count_if(F.col("status") != "ok").alias("invalid"))
+               .join(account_balance.select("user_id", "balance_cents"), "user_id", "left")
+               .select(F.lit("summary").alias("kind"), "user_id", F.coalesce("balance", "balance_cents", F.lit(0)).cast("long").alias("balance_cents"),
+                       "applied", "rejected", "invalid"))
+    entries = judged.filter(applied).select(F.lit("entry").alias("kind"), "user_id", "seq", "ts", "delta_cents", "note")
+    return summary.unionByName(entries, allowMissingColumns=True)
 
 
 def run_ledger_stream(spark: SparkSession, folder: str, members: DataFrame, account_balance: DataFrame,
                       work: str, glob: str = REQUEST_FILES, files_per_trigger: int = 1) -> None:
-    stream = request_stream(spark, folder, glob, files_per_trigger)
-    balance = without_copies(stream.filter(F.col("action") == "balance"))
-    checked = checked_amounts(balance.select("seq", "ts", "user_id", "op", "amount")).filter(
-        F.col("user_id").isNotNull())
-    enriched = (checked
-                .join(members.select(F.col("id").alias("user_id"), F.lit(True).alias("_member")), "user_id", "left")
-                .join(account_balance.select("user_id", F.col("balance_cents").alias("opening")), "user_id", "left")
-                .withColumn("_member", F.coalesce("_member", F.lit(False))))
-    updates = enriched.groupBy("user_id").applyInPandasWithState(
-        _apply, _OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
-    with state_partitions(spark):
-        query = (updates.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/updates"))
-                 .option("checkpointLocation", f"{work}/_checkpoints/ledger").trigger(availableNow=True).start())
+    balance = request_stream(spark, folder, glob, files_per_trigger).filter(F.col("action") == "balance")
+    query = (balance.writeStream.foreachBatch(recompute_touched(work, ["user_id"], lambda history: _updates(history, members, account_balance)))
+             .option("checkpointLocation", f"{work}/_checkpoints/ledger").trigger(availableNow=True).start())
     run_available(query)
 
 
+def _current(spark: SparkSession, work: str) -> DataFrame:
+    """All rows of each member's newest batch."""
+    rows = spark.read.parquet(f"{work}/updates")
+    newest = rows.filter("kind = 'summary'").groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["user_id", "batch_id"], "left_semi")
+
+
 def ledger_balances(spark: SparkSession, work: str, members: DataFrame, account_balance: DataFrame) -> DataFrame:
-    summaries = latest_per_key(spark, f"{work}/updates", ["kind", "user_id"]).filter(F.col("kind") == "summary")
+    summaries = _current(spark, work).filter(F.col("kind") == "summary")
     untouched = (account_balance.join(members.select(F.col("id").alias("user_id")), "user_id", "left_semi")
                  .join(summaries.select("user_id"), "user_id", "left_anti")
                  .select("user_id", "balance_cents", *[F.lit(0).cast("long").alias(c)
@@ -87,7 +64,7 @@ def ledger_balances(spark: SparkSession, work: str, members: DataFrame, account_
 
 def appended_ledger(spark: SparkSession, work: str, balance_tx: DataFrame) -> DataFrame:
     """Accepted deltas as balance_tx rows, numbered after the stored ledger in seq order."""
-    entries = spark.read.parquet(f"{work}/updates").filter(F.col("kind") == "entry").dropDuplicates(["seq"])
+    entries = _current(spark, work).filter(F.col("kind") == "entry")
     return assign_dense_ids(entries, [F.col("seq")], current_max(balance_tx, "id")).select(
         "id", "user_id", F.col("delta_cents").alias("amount_cents"), F.col("ts").alias("created_at"), "note")
 
@@ -95,5 +72,7 @@ def appended_ledger(spark: SparkSession, work: str, balance_tx: DataFrame) -> Da
 def ledger_stream_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     work = scratch_folder(spark, "ledger-stream")
-    run_ledger_stream(spark, root, t.members, t.account_balance, work, glob="requests.parquet")
-    return ledger_balances(spark, work, t.members, t.account_balance)
+    folder, glob = request_log(spark, root)
+    run_ledger_stream(spark, folder, t.members, t.account_balance, work, glob)
+    return publish_tables(spark, {"balances": ledger_balances(spark, work, t.members, t.account_balance),
+                                  "balance_tx_append": appended_ledger(spark, work, t.balance_tx)})["balances"]

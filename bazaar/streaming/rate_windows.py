@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaar.session import scratch_folder
 from bazaar.streaming.source import (LATENESS, REQUEST_FILES, batch_writer, latest_per_key, request_stream,
-                                     run_available, state_partitions, without_copies)
+                                     request_log, run_available, state_partitions, without_copies)
 
 WINDOW = "1 hour"
 
@@ -22,7 +22,7 @@ WINDOW = "1 hour"
 def count_request_windows(spark: SparkSession, folder: str, work: str, glob: str = REQUEST_FILES,
                           files_per_trigger: int = 1) -> None:
     stream = request_stream(spark, folder, glob, files_per_trigger)
-    counts = (without_copies(stream).groupBy(F.window("ts", WINDOW).alias("w"), "action")
+    counts = (without_copies(stream, LATENESS).groupBy(F.window("ts", WINDOW).alias("w"), "action")
               .agg(F.count(F.lit(1)).alias("requests"))
               .select(F.col("w.start").alias("window_start"), "action", "requests"))
     users = (stream.filter(F.col("user_id").isNotNull())
@@ -49,5 +49,6 @@ def window_counts(spark: SparkSession, work: str) -> DataFrame:
 
 def request_rate_windows_job(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_folder(spark, "request-windows")
-    count_request_windows(spark, root, work, glob="requests.parquet")
+    folder, glob = request_log(spark, root)
+    count_request_windows(spark, folder, work, glob)
     return window_counts(spark, work)

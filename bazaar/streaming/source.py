@@ -1,9 +1,13 @@
 """The request log as a stream, and the shared pieces of the streaming jobs.
 
 Requests are read with the declared schema from the files of a folder, a bounded
-number of files per micro-batch. Redelivered copies share a seq; they are dropped
-by `dropDuplicatesWithinWatermark`, whose state lives in the checkpoint, so they
-are dropped across batches and restarts. The watermark allows 7 days of lateness.
+number of files per micro-batch. Redelivered copies share a seq and are dropped
+however late they arrive; the seqs seen so far are kept in the checkpoint. Only
+the hourly counts use a watermark, which gives up on copies after 7 days.
+
+Jobs whose result depends on the order of requests keep the requests themselves.
+Each micro-batch works out its keys anew from all their stored requests, so the
+result doesn't depend on how the log is split or on the order of arrival.
 
 Results of stateful queries are written per micro-batch to `<out>/batch_id=N`,
 overwriting that folder: a batch replayed after a failure rewrites the same
@@ -13,14 +17,17 @@ key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bazaar.schemas import REQUESTS
+from bazaar.sources.snapshots import _fs
+from bazaar.tables import table_path
 
 LATENESS = "7 days"
 REQUEST_FILES = "requests*.parquet"
@@ -34,10 +41,36 @@ def request_stream(spark: SparkSession, folder: str, glob: str = REQUEST_FILES,
             .parquet(folder))
 
 
-def without_copies(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def request_log(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and file pattern of the `requests` table below `root`, which is one file or a folder of part files."""
+    path = table_path(root, "requests")
+    fs, located = _fs(spark, path)
+    return (path, "*.parquet") if fs.getFileStatus(located).isDirectory() else (root, "requests.parquet")
+
+
+def without_copies(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """One row per seq; with `lateness`, copies that arrive later than that may count again."""
+    if lateness is None:
+        return stream.dropDuplicates(["seq"])
     return stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"])
 
 
+def recompute_touched(work: str, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame]):
+    """foreachBatch sink: store the batch's requests, then apply `compute` to all stored requests of its keys.
+
+    The rows go to the batch's own folder below `<work>/updates`; the newest batch of a key replaces earlier ones.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{work}/requests/batch_id={batch_id}")
+        schema = StructType([*REQUESTS.fields, StructField("batch_id", LongType())])
+        stored = spark.read.schema(schema).parquet(f"{work}/requests").filter(F.col("batch_id") <= batch_id)
+        touched = stored.filter(F.col("batch_id") == batch_id).select(*keys).distinct()
+        history = stored.join(touched, list(keys), "left_semi").select(*REQUESTS.fieldNames())
+        compute(history).write.mode("overwrite").parquet(f"{work}/updates/batch_id={batch_id}")
+    return write
+
+
 def batch_writer(out: str):
     """foreachBatch sink: each micro-batch overwrites its own folder, so replays are idempotent."""
     def write(df: DataFrame, batch_id: int) -> None:

@@ -1,47 +1,24 @@
 """Helpfulness vote clicks applied continuously, with per-review vote counts.
 
-Clicks are validated by stream-static joins (known review of that subject, known
-member, vote in -1/0/1), then grouped by (voter, review, subject). The state is
-that pair's current vote, seeded from the stored vote table the first time the
-pair is seen; each click toggles it in seq order. Every micro-batch writes the
-pairs it changed; the final table is the stored votes with those pairs replaced.
+Each micro-batch stores its clicks and toggles anew, in seq order and from the stored
+vote on, every (voter, review) pair that it touches. The result is that of the batch
+operator for any split of the log. The final table is the stored votes with the
+touched pairs replaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from bazaar.operators.review_writes import VOTE_ACTIONS
+from bazaar.operators.review_writes import VOTE_ACTIONS, apply_votes
 from bazaar.session import scratch_folder
-from bazaar.streaming.source import (REQUEST_FILES, batch_writer, latest_per_key, request_stream, run_available,
-                                     state_partitions, without_copies)
+from bazaar.streaming.source import REQUEST_FILES, latest_per_key, recompute_touched, request_log, request_stream, run_available
 from bazaar.tables import load_tables
 
-_OUT = "user_id long, review_id long, subject string, vote_value int, created_at timestamp"
-_STATE = "vote int"
 PAIR = ["user_id", "review_id", "subject"]
 
 
-def _toggle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # One pair's clicks of one micro-batch: bounded by the batch size.
-    rows = pd.concat(list(batches)).sort_values("seq")
-    if state.exists:
-        (vote,) = state.get
-    else:
-        stored = rows["stored_vote"].iloc[0]
-        vote = 0 if pd.isna(stored) else int(stored)
-    for v in rows["vote"]:
-        vote = 0 if int(v) == vote else int(v)
-    state.update((vote,))
-    yield pd.DataFrame([(key[0], key[1], key[2], vote, rows["ts"].iloc[-1])], columns=PAIR + ["vote_value",
-                                                                                           "created_at"])
-
-
 def known_reviews(product_review: DataFrame, seller_review: DataFrame) -> DataFrame:
     return (product_review.select(F.col("id").alias("review_id"), F.lit("product").alias("subject"))
             .unionByName(seller_review.select(F.col("id").alias("review_id"), F.lit("seller").alias("subject"))))
@@ -50,25 +27,20 @@ def known_reviews(product_review: DataFrame, seller_review: DataFrame) -> DataFr
 def run_vote_stream(spark: SparkSession, folder: str, review_votes: DataFrame, product_review: DataFrame,
                     seller_review: DataFrame, members: DataFrame, work: str, glob: str = REQUEST_FILES,
                     files_per_trigger: int = 1) -> None:
-    kind = F.create_map(*[x for a, s in VOTE_ACTIONS.items() for x in (F.lit(a), F.lit(s))])
-    stream = request_stream(spark, folder, glob, files_per_trigger)
-    clicks = (without_copies(stream.filter(F.col("action").isin(*VOTE_ACTIONS)))
-              .select("seq", "ts", "user_id", "review_id", kind[F.col("action")].alias("subject"), "vote")
-              .filter(F.col("vote").isin(-1, 0, 1))
-              .join(known_reviews(product_review, seller_review), ["review_id", "subject"], "left_semi")
-              .join(members.select(F.col("id").alias("user_id")), "user_id", "left_semi"))
-    stored = review_votes.dropDuplicates(PAIR).select(*PAIR, F.col("vote_value").alias("stored_vote"))
-    seeded = clicks.join(stored, PAIR, "left")
-    changes = seeded.groupBy(*PAIR).applyInPandasWithState(_toggle, _OUT, _STATE, "update",
-                                                           GroupStateTimeout.NoTimeout)
-    with state_partitions(spark):
-        query = (changes.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/pairs"))
-                 .option("checkpointLocation", f"{work}/_checkpoints/votes").trigger(availableNow=True).start())
+    def updates(history: DataFrame) -> DataFrame:
+        """Current vote of every pair with an accepted click; 0 where it was taken back."""
+        voted = apply_votes(history, review_votes, product_review, seller_review, members)
+        pairs = voted.clicks.filter("status = 'accepted'").select(*PAIR).distinct()
+        return pairs.join(voted.review_votes, PAIR, "left").select(*PAIR, F.coalesce("vote_value", F.lit(0)).alias("vote_value"), "created_at")
+
+    clicks = request_stream(spark, folder, glob, files_per_trigger).filter(F.col("action").isin(*VOTE_ACTIONS))
+    query = (clicks.writeStream.foreachBatch(recompute_touched(work, ["user_id", "review_id"], updates))
+             .option("checkpointLocation", f"{work}/_checkpoints/votes").trigger(availableNow=True).start())
     run_available(query)
 
 
 def streamed_vote_table(spark: SparkSession, work: str, review_votes: DataFrame) -> DataFrame:
-    touched = latest_per_key(spark, f"{work}/pairs", PAIR)
+    touched = latest_per_key(spark, f"{work}/updates", PAIR)
     untouched = review_votes.dropDuplicates(PAIR).join(touched.select(*PAIR), PAIR, "left_anti")
     return untouched.select(*PAIR, "vote_value", "created_at").unionByName(
         touched.filter(F.col("vote_value") != 0).select(*PAIR, "vote_value", "created_at"))
@@ -87,6 +59,6 @@ def review_vote_counts(votes: DataFrame, product_review: DataFrame, seller_revie
 def vote_stream_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     work = scratch_folder(spark, "vote-stream")
-    run_vote_stream(spark, root, t.review_votes, t.product_review, t.seller_review, t.members, work,
-                    glob="requests.parquet")
+    folder, glob = request_log(spark, root)
+    run_vote_stream(spark, folder, t.review_votes, t.product_review, t.seller_review, t.members, work, glob)
     return review_vote_counts(streamed_vote_table(spark, work, t.review_votes), t.product_review, t.seller_review)

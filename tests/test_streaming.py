@@ -1,12 +1,14 @@
 """Streaming jobs: equal to the batch operators, and unchanged by batch splits and restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from bazaar.operators import ledger, review_writes
-from bazaar.streaming import ingest, ledger_stream, rate_windows, vote_stream
+from bazaar.schemas import REQUESTS
+from bazaar.streaming import ingest, ledger_stream, rate_windows, source, vote_stream
 from bazaar.tables import load_tables, table_path
 from tests.helpers import duck
 
@@ -101,3 +103,27 @@ def test_rate_windows(spark, sf001, scratch_dir):
         "SELECT date_trunc('hour', ts) AS w, action, count(DISTINCT seq), count(DISTINCT user_id) "
         "FROM requests GROUP BY 1, 2").fetchall()}
     assert {(k[0].replace(tzinfo=None), k[1]): v for k, v in got.items()} == want
+
+
+def test_late_and_disordered_requests_count(spark, scratch_dir):
+    """A log made up for the test: the later request arrives first, and one arrives 32 days late."""
+    ts = lambda day: dt.datetime(2024, 11, 1) + dt.timedelta(days=day)
+    rows = [{"seq": 2, "ts": ts(40), "op": "withdraw", "amount": "1"}, {"seq": 1, "ts": ts(39), "op": "top_up", "amount": "1"},
+            {"seq": 4, "ts": ts(41), "op": "top_up", "amount": "1"}, {"seq": 3, "ts": ts(8), "op": "top_up", "amount": "1"}]
+    src = f"{scratch_dir}/requests.parquet"
+    for row in rows:
+        spark.createDataFrame([dict.fromkeys(REQUESTS.fieldNames()) | row | {"user_id": 7, "action": "balance"}], REQUESTS).coalesce(1).write.mode("append").parquet(src)
+    folder, glob = source.request_log(spark, scratch_dir)
+    assert (folder, glob) == (src, "*.parquet")
+    members, stored = spark.createDataFrame([(7,)], "id long"), spark.createDataFrame([], "user_id long, balance_cents long")
+    ledger_stream.run_ledger_stream(spark, folder, members, stored, f"{scratch_dir}/work", glob)
+    assert [tuple(r) for r in ledger_stream.ledger_balances(spark, f"{scratch_dir}/work", members, stored).collect()] == [(7, 200, 4, 0, 0)]
+    ingest.ingest_requests(spark, folder, f"{scratch_dir}/ingest", glob)
+    assert spark.read.parquet(f"{scratch_dir}/ingest/by_action").count() == 4
+
+
+def test_amounts_of_any_size_give_one_row(spark):
+    texts = ["1e20", "1e35", "1e40", "-1e40", "1e-40", "1e3", "0e9"]
+    rows = [{"seq": i, "ts": dt.datetime(2024, 11, 1), "action": "balance", "op": "top_up", "amount": x} for i, x in enumerate(texts)]
+    got = {r.amount: r.status for r in ledger.validate_amounts(spark.createDataFrame([dict.fromkeys(REQUESTS.fieldNames()) | row for row in rows], REQUESTS)).collect()}
+    assert got == dict(zip(texts, ["too large"] * 3 + ["not positive", "too many decimals", "ok", "not positive"]))
