@@ -17,9 +17,6 @@ from bazaar.functions.text import strip
 from bazaar.plans.ranking import global_positions
 from bazaar.tables import load_tables
 
-# Largest id list that is broadcast to the review aggregate; longer lists shuffle.
-BROADCAST_ID_LIMIT = 100_000
-
 SORT_OPTIONS = ("price_high", "price_low", "az", "za", "rating", "available_only", "availability", "bogus")
 SEARCH_QUERIES = ("oak", "A_B", "100%", "  ")
 PAGE_SIZE = 50
@@ -34,7 +31,6 @@ def _with_rating(products: DataFrame, product_review: DataFrame, bounded: int |
     reviews = product_review
     if bounded is not None:
         ids = products.select(F.col("id").alias("product_id"))
-        ids = F.broadcast(ids) if bounded <= BROADCAST_ID_LIMIT else ids
         reviews = reviews.join(ids, "product_id", "left_semi")
     ratings = product_ratings(reviews)
     return products.join(ratings, products.id == ratings.product_id, "left").drop("product_id")

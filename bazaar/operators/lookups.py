@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators.review_writes import DELETE_ACTIONS, VOTE_ACTIONS
+from bazaar.operators.wishes import add_wishes
 from bazaar.tables import load_tables
 
 
@@ -40,17 +41,21 @@ def lookup_reviews(keys: DataFrame, product_review: DataFrame, seller_review: Da
                           ["user_id", "subject_id", "rating", "body", "created_at", "updated_at"])
 
 
-def lookup_reviews_by_author(keys: DataFrame, reviews: DataFrame, subject_col: str) -> DataFrame:
-    """An author's review of a subject, for (user_id, subject) keys; the lowest id when several exist."""
-    first = reviews.groupBy("user_id", subject_col).agg(F.min(F.struct("id", "rating", "body")).alias("r")) \
-        .select("user_id", subject_col, F.col("r.id").alias("review_id"), F.col("r.rating").alias("rating"),
-                F.col("r.body").alias("body"))
-    return lookup_by_keys(keys, first, ["user_id", subject_col], ["review_id", "rating", "body"])
+def lookup_authored_reviews(keys: DataFrame, product_review: DataFrame, seller_review: DataFrame) -> DataFrame:
+    """An author's review of a subject, for (user_id, subject, subject_id) keys; the lowest id when several exist."""
+    fields = ["rating", "body", "created_at", "updated_at"]
+    reviews = (product_review.select(F.lit("product").alias("subject"), "user_id", F.col("product_id").alias("subject_id"), "id", *fields)
+               .unionByName(seller_review.select(F.lit("seller").alias("subject"), "user_id", F.col("seller_id").alias("subject_id"), "id", *fields)))
+    on = ["user_id", "subject", "subject_id"]
+    first = (reviews.groupBy(*on).agg(F.min(F.struct("id", *fields)).alias("r"))
+             .select(*on, F.col("r.id").alias("review_id"), *[F.col(f"r.{f}").alias(f) for f in fields]))
+    return lookup_by_keys(keys, first, on, ["review_id", *fields])
 
 
 def lookup_wishes(keys: DataFrame, wishes: DataFrame) -> DataFrame:
-    """Wish rows for wish ids."""
-    return lookup_by_keys(keys.select(F.col("id")), wishes, ["id"], ["uid", "pid", "time_added"])
+    """Wish rows for `wish_id` keys."""
+    named = wishes.select(F.col("id").alias("wish_id"), F.col("uid").alias("user_id"), F.col("pid").alias("product_id"), "time_added")
+    return lookup_by_keys(keys, named, ["wish_id"], ["user_id", "product_id", "time_added"])
 
 
 # Jobs over a folder of tables --------------------------------------------------------------
@@ -71,6 +76,22 @@ def lookup_reviews_job(spark: SparkSession, root: str) -> DataFrame:
     return lookup_reviews(keys, t.product_review, t.seller_review)
 
 
+def lookup_authored_reviews_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored review, if any, for every (author, subject) named by a review submission."""
+    t = load_tables(spark, root)
+    asked = lambda action, subject, column: (t.requests.filter(F.col("action") == action)
+                                             .select("user_id", F.lit(subject).alias("subject"), F.col(column).alias("subject_id")))
+    keys = asked("review_product", "product", "product_id").unionByName(asked("review_seller", "seller", "seller_id"))
+    return lookup_authored_reviews(keys, t.product_review, t.seller_review)
+
+
+def lookup_wishes_job(spark: SparkSession, root: str) -> DataFrame:
+    """The wish under every id that a wish request could have received; refused wishes leave the last ids unused."""
+    t = load_tables(spark, root)
+    asked = t.requests.filter(F.col("action") == "wish").select("seq").distinct().count()
+    return lookup_wishes(spark.range(1, asked + 1).select(F.col("id").alias("wish_id")), add_wishes(t.requests, t.products, t.members).wishes)
+
+
 # Reference SQL (DuckDB, tables as views) for the tests --------------------------------------
 
 LOOKUP_STOCK_SQL = """
@@ -97,3 +118,23 @@ SELECT k.subject, k.review_id, r.user_id IS NOT NULL AS found, r.user_id, r.subj
        r.created_at, r.updated_at
 FROM k LEFT JOIN r USING (subject, review_id)
 """
+
+LOOKUP_AUTHORED_REVIEWS_SQL = """
+WITH k AS (
+  SELECT DISTINCT user_id, 'product' AS subject, product_id AS subject_id FROM requests WHERE action = 'review_product'
+  UNION SELECT DISTINCT user_id, 'seller', seller_id FROM requests WHERE action = 'review_seller'
+), r AS (
+  SELECT 'product' AS subject, user_id, product_id AS subject_id, id, rating, body, created_at, updated_at FROM product_review
+  UNION ALL SELECT 'seller', user_id, seller_id, id, rating, body, created_at, updated_at FROM seller_review
+), f AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY subject, user_id, subject_id ORDER BY id) = 1)
+SELECT k.user_id, k.subject, k.subject_id, f.id IS NOT NULL AS found, f.id, f.rating, f.body, f.created_at, f.updated_at
+FROM k LEFT JOIN f USING (user_id, subject, subject_id) WHERE k.user_id IS NOT NULL AND k.subject_id IS NOT NULL
+"""
+
+LOOKUP_WISHES_SQL = """
+WITH w AS (SELECT DISTINCT seq, ts, user_id, product_id FROM requests WHERE action = 'wish'),
+a AS (SELECT row_number() OVER (ORDER BY seq) AS wish_id, user_id, product_id, ts FROM w
+      WHERE user_id IN (SELECT id FROM members) AND product_id IN (SELECT id FROM products)),
+k AS (SELECT unnest(range(1, (SELECT count(DISTINCT seq) FROM w) + 1)) AS wish_id)
+SELECT k.wish_id, a.user_id IS NOT NULL, a.user_id, a.product_id, a.ts FROM k LEFT JOIN a USING (wish_id)
+"""

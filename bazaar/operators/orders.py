@@ -111,7 +111,7 @@ def matching_lines(order_headers: DataFrame, order_items: DataFrame, products: D
     """Lines of orders with a buyer, filtered line by line (product name, seller, dates)."""
     lines = (order_items.join(headers_with_buyer(order_headers), "order_id")
              .join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")),
-                   "product_id", "left")
+                   "product_id")
              .join(members.select(F.col("id").alias("seller_id"), F.col("full_name").alias("seller_name")),
                    "seller_id", "left"))
     if flt.item_query is not None:

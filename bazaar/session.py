@@ -38,7 +38,6 @@ def cluster_settings(input_bytes: int, executor_cores: int, partition_bytes: int
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
-        "spark.sql.parquet.aggregatePushdown": "true",
     }
 
 

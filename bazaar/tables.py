@@ -41,6 +41,4 @@ class Tables:
 def load_tables(spark: SparkSession, root: str) -> Tables:
     """The table set under `root`. Jobs read and render timestamps in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # MAX(id) for new id ranges comes from Parquet footers instead of a scan.
-    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     return Tables(spark, root)
