@@ -14,11 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.window import WindowSpec
 
 from bazaar.session import checkpoint_root
 
@@ -59,103 +57,45 @@ def positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
             .drop("_g", "_start"))
 
 
-def running_totals(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
-    """Per-key running sum of `value` in `order`, and the running minimum of that sum.
+def _slices(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Rows range-partitioned by (key, order), with `_pid` numbering the slices in that order.
 
-    Adds `_prefix` (sum of `value`, NULL counting as 0, over the key's rows up to and including this one)
-    and `_prefix_min` (the smallest `_prefix` so far). Rows are range-partitioned by
-    (key, order), so a hot key is spread over many tasks. Each partition computes
-    local sums in one vectorised pass; each (partition, key) segment's total and
-    local minimum then give the offsets, from a table with one row per segment.
+    A hot key spans many slices, and (slice, key) is what the running values below are grouped by.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    ranked = (df.orderBy(key, order).withColumn("_pid", F.shiftright(F.monotonically_increasing_id(), _POS_BITS))
-              .checkpoint(eager=True))
-    schema = StructType([*ranked.schema.fields, StructField("_lsum", LongType()), StructField("_lmin", LongType())])
-
-    def local(batches):
-        # One partition, sorted by (key, order): cumulative sums per key run, carried across batches.
-        carry_key, carry_sum, carry_min = None, 0, None
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_lsum=pd.Series(dtype="int64"), _lmin=pd.Series(dtype="int64"))
-                continue
-            keys, vals = pdf[key], pdf[value].fillna(0).astype("int64")
-            run = (keys != keys.shift()).cumsum()
-            first = run == run.iloc[0]
-            continues = keys.iloc[0] == carry_key
-            csum = vals.groupby(run).cumsum()
-            if continues:
-                csum = csum.where(~first, csum + carry_sum)
-            cmin = csum.groupby(run).cummin()
-            if continues:
-                cmin = cmin.where(~first, np.minimum(cmin, carry_min))
-            carry_key, carry_sum, carry_min = keys.iloc[-1], int(csum.iloc[-1]), int(cmin.iloc[-1])
-            yield pdf.assign(_lsum=csum.to_numpy(), _lmin=cmin.to_numpy())
-
-    # mapInPandas keeps each partition's sorted order: no shuffle between the sort and the sums.
-    local_sums = ranked.mapInPandas(local, schema)
-    seg = local_sums.groupBy("_pid", key).agg(F.max_by("_lsum", order).alias("_total"), F.min("_lmin").alias("_m"))
-    # One row per (partition, key) segment: a hot key has at most one per partition.
-    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    seg = (seg.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
-              .withColumn("_min_before", F.min(F.col("_before") + F.col("_m")).over(
-                  Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-              .select("_pid", key, "_before", "_min_before"))
-    out = local_sums.join(seg, ["_pid", key])
-    prefix_min = F.least(F.coalesce(F.col("_min_before"), F.col("_before") + F.col("_lmin")),
-                         F.col("_before") + F.col("_lmin"))
-    return (out.withColumn("_prefix", (F.col("_before") + F.col("_lsum")).cast("long"))
-            .withColumn("_prefix_min", prefix_min.cast("long"))
-            .drop("_pid", "_lsum", "_lmin", "_before", "_min_before"))
-
-
-def running_last(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
-    """Per key, each of `cols` replaced by its last non-null value up to this row in `order`.
-
-    Laid out like `running_totals`: range-partitioned by (key, order), forward-filled
-    inside each partition in one vectorised pass, then completed from the last value
-    of the key's earlier segments (one row per partition and key).
+    checkpoint_root(df.sparkSession)
+    return (df.orderBy(key, order).withColumn("_pid", F.shiftright(F.monotonically_increasing_id(), _POS_BITS))
+            # Materialise once so that every reader sees the same slices.
+            .checkpoint(eager=True))
+
+
+def _earlier_slices(key: str) -> WindowSpec:
+    # One row per (slice, key): even a hot key has at most one per slice.
+    return Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def running_totals(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Add `_prefix`: the sum of `value` (NULL counts as 0) over the key's rows up to this one in `order`."""
+    ranked = _slices(df, key, order)
+    own = Window.partitionBy("_pid", key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = (ranked.groupBy("_pid", key).agg(F.sum(value).alias("_total"))
+              .select("_pid", key, F.coalesce(F.sum("_total").over(_earlier_slices(key)), F.lit(0)).alias("_before")))
+    return (ranked.withColumn("_own", F.coalesce(F.sum(value).over(own), F.lit(0))).join(before, ["_pid", key])
+            .withColumn("_prefix", (F.col("_before") + F.col("_own")).cast("long"))
+            .select(*df.columns, "_prefix"))
+
+
+def running_last(df: DataFrame, key: str, order: str, cols: Sequence[str], with_current: bool = True) -> DataFrame:
+    """Replace each of `cols` by the key's last non-null value up to this row in `order`.
+
+    Without `with_current`, only rows before this one count.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    ranked = (df.orderBy(key, order).withColumn("_pid", F.shiftright(F.monotonically_increasing_id(), _POS_BITS))
-              .checkpoint(eager=True))
-    filled = {c: f"_f_{c}" for c in cols}
-    schema = StructType([*ranked.schema.fields,
-                         *[StructField(filled[c], ranked.schema[c].dataType) for c in cols]])
-
-    def local(batches):
-        # One partition, sorted by (key, order): forward fill per key run, carried across batches.
-        carry_key, carry = None, dict.fromkeys(cols)
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{filled[c]: pdf[c] for c in cols})
-                continue
-            keys = pdf[key]
-            run = (keys != keys.shift()).cumsum()
-            continues = keys.iloc[0] == carry_key
-            out = {}
-            for c in cols:
-                col = pdf[c].astype(object)
-                if continues and carry[c] is not None and pd.isna(col.iloc[0]):
-                    col = col.copy()
-                    col.iloc[0] = carry[c]
-                out[filled[c]] = col.groupby(run).ffill()
-                last = out[filled[c]].iloc[-1]
-                carry[c] = None if pd.isna(last) else last
-            carry_key = keys.iloc[-1]
-            yield pdf.assign(**out)
-
-    local_filled = ranked.mapInPandas(local, schema)
-    last_in_segment = [F.max_by(F.struct(F.col(order).alias("o"), F.col(c).alias("v")),
-                                F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_s_{c}") for c in cols]
-    seg = local_filled.groupBy("_pid", key).agg(*last_in_segment)
-    # One row per (partition, key) segment: the newest non-null value of earlier segments.
-    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.select("_pid", key, *[F.max(F.when(F.col(f"_s_{c}.v").isNotNull(), F.col(f"_s_{c}")))
-                                    .over(earlier)["v"].alias(f"_e_{c}") for c in cols])
-    out = local_filled.join(seg, ["_pid", key])
-    return out.select(*[F.coalesce(F.col(filled[c]), F.col(f"_e_{c}")).alias(c) if c in filled else F.col(c)
-                        for c in df.columns])
+    ranked = _slices(df, key, order)
+    own = (Window.partitionBy("_pid", key).orderBy(order)
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow if with_current else -1))
+    ends = ranked.groupBy("_pid", key).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_s_{c}")
+                                             for c in cols])
+    before = ends.select("_pid", key, *[F.last(f"_s_{c}", ignorenulls=True).over(_earlier_slices(key)).alias(f"_e_{c}")
+                                        for c in cols])
+    filled = ranked.select("*", *[F.last(c, ignorenulls=True).over(own).alias(f"_f_{c}") for c in cols])
+    return filled.join(before, ["_pid", key]).select(*[
+        F.coalesce(f"_f_{c}", f"_e_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])

@@ -19,15 +19,10 @@ def _skewed(spark, n=6000, parts=13):
 
 def test_running_totals_match_python(spark):
     df, rows = _skewed(spark)
-    got = {(r.k, r.s): (r._prefix, r._prefix_min)
-           for r in ranking.running_totals(df, "k", "s", "v").collect()}
-    want, acc = {}, {}
+    got = {(r.k, r.s): r._prefix for r in ranking.running_totals(df, "k", "s", "v").collect()}
+    want, totals = {}, {}
     for k, s, v in sorted(rows, key=lambda r: (r[0], r[1])):
-        total, low = acc.get(k, (0, None))
-        total += v
-        low = total if low is None else min(low, total)
-        acc[k] = (total, low)
-        want[(k, s)] = (total, low)
+        totals[k] = want[(k, s)] = totals.get(k, 0) + v
     assert got == want
 
 
@@ -76,13 +71,17 @@ def test_running_last_matches_python(spark):
         rows.append((k, i, rng.choice([None, None, "a", "b", "c"]), rng.choice([None, f"x{i}"])))
     df = spark.createDataFrame(rows, "k long, s long, u string, w string").repartition(9)
     got = {(r.k, r.s): (r.u, r.w) for r in ranking.running_last(df, "k", "s", ["u", "w"]).collect()}
-    last, want = {}, {}
+    before = {(r.k, r.s): (r.u, r.w)
+              for r in ranking.running_last(df, "k", "s", ["u", "w"], with_current=False).collect()}
+    last, want, want_before = {}, {}, {}
     for k, s, u, w in sorted(rows, key=lambda r: (r[0], r[1])):
         cur = last.setdefault(k, [None, None])
+        want_before[(k, s)] = tuple(cur)
         cur[0] = u if u is not None else cur[0]
         cur[1] = w if w is not None else cur[1]
         want[(k, s)] = tuple(cur)
     assert got == want
+    assert before == want_before
 
 
 def test_cluster_settings_scale_with_input():
