@@ -25,9 +25,10 @@ UNITS = ("km", "m", "cm", "mm", "miles?", "feet", "ft", "inch(?:es)?", "kg", "g"
 def _marked(text: Column) -> Column:
     """Lower-case words without punctuation, separated by one space; a value is followed by U+0002 and its type."""
     clean = F.translate(F.coalesce(text, F.lit("")), "\u0001\u0002", "  ")
-    names = F.regexp_replace(clean, r"(?<=[\p{L}\p{N},;:]\s)(\p{Lu}\p{L}*+)", "$1\u0002p")
-    numbers = F.regexp_replace(names, r"(?<![\p{L}\p{N}.,])([0-9]++(?:[.,][0-9]++)*+)(?!\p{L})", " $1\u0002n ")
-    units = F.regexp_replace(numbers, rf"(?<=\u0002n\s{{1,3}})({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "$1\u0002u ")
+    # Patterns look at the character itself before what stands ahead of it: most positions fail at once.
+    names = F.regexp_replace(clean, r"(?=\p{Lu})(?<=[\p{L}\p{N},;:]\s)(\p{Lu}\p{L}*+)", "$1\u0002p")
+    numbers = F.regexp_replace(names, r"(?=[0-9])(?<![\p{L}\p{N}.,])([0-9]++(?:[.,][0-9]++)*+)(?!\p{L})", " $1\u0002n ")
+    units = F.regexp_replace(numbers, rf"(\u0002n\s{{1,3}})({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "$1$2\u0002u ")
     return F.trim(F.regexp_replace(F.lower(units), r"[^\p{L}\p{N}\u0002%°]++", " "))
 
 
@@ -40,16 +41,22 @@ def _template(words: Column) -> Column:
     return F.transform(words, lambda w: F.when(F.contains(w, F.lit("\u0002")), F.concat(F.lit("\u0002"), F.substring_index(w, "\u0002", -1))).otherwise(w))
 
 
-def _windows(template: Column, size: int) -> Column:
+def _word_hashes(template: Column) -> Column:
+    """Every word's hash, so that the windows over a word hash a number instead of its text again."""
+    return F.transform(template, lambda w: F.xxhash64(w))
+
+
+def _windows(hashes: Column, size: int) -> Column:
     """Hash of every window; none if the text is shorter."""
-    starts = F.when(F.size(template) >= size, F.sequence(F.lit(1), F.size(template) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i, size)))
+    starts = F.when(F.size(hashes) >= size, F.sequence(F.lit(1), F.size(hashes) - size + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + (k - 1)) for k in range(size)]))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
     """(window, item_id, item_at, item_windows) of all questions, without windows that are mostly placeholders."""
     items = benchmark.select("item_id", _words(benchmark["text"]).alias("words")).withColumn("template", _template(F.col("words")))
-    listed = items.select("item_id", "template", F.posexplode(_windows(F.col("template"), size)).alias("item_at", "window"))
+    hashed = items.withColumn("hashes", _word_hashes(F.col("template")))
+    listed = hashed.select("item_id", "template", F.posexplode(_windows(F.col("hashes"), size)).alias("item_at", "window"))
     plain = F.size(F.filter(F.slice("template", F.col("item_at") + 1, size), lambda w: ~F.startswith(w, F.lit("\u0002"))))
     kept = listed.filter(plain >= min(MIN_PLAIN_WORDS, size)).select("window", "item_id", "item_at")
     return kept.join(kept.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows")), "item_id")
@@ -67,11 +74,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     few = items.count() <= BROADCAST_WINDOWS
     source = docs.select("doc_id", "text")
     # Columns of their own: an expression inside the windows' lambda would be worked out for every window.
-    templates = source.withColumn("words", _words(F.col("text"))).select("doc_id", _template(F.col("words")).alias("template"))
-    found = templates.select("doc_id", F.posexplode(_windows(F.col("template"), window_words)).alias("doc_at", "window"))
+    templates = source.withColumn("words", _words(F.col("text"))).select("doc_id", _word_hashes(_template(F.col("words"))).alias("hashes"))
+    found = templates.select("doc_id", F.posexplode(_windows(F.col("hashes"), window_words)).alias("doc_at", "window"))
     hits = materialise(found.join(F.broadcast(items) if few else items, "window").drop("window"), "benchmark-hits")
     # The values behind the placeholders of both texts, window by window.
-    documents = source.join(hits.select("doc_id").distinct(), "doc_id").select("doc_id", _words(F.col("text")).alias("doc_words"))
+    # Written first: in one plan with the join below, a text's words would be worked out again for each of its windows.
+    found_in = source.join(hits.select("doc_id").distinct(), "doc_id").select("doc_id", _words(F.col("text")).alias("doc_words"))
+    documents = materialise(found_in, "benchmark-hit-documents")
     questions = benchmark.select("item_id", _words(benchmark["text"]).alias("item_words"))
     within = lambda words, at: F.slice(words, F.col(at) + 1, window_words)
     values = (hits.join(documents, "doc_id").join(questions, "item_id")
