@@ -181,11 +181,11 @@ def seller_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def seller_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
+def seller_dashboard_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild the seller summary and publish it as a new version of that table."""
     t = load_tables(spark, root)
     summary = seller_dashboard(t.order_items, t.order_headers, t.inventory, t.seller_review)
-    return publish_tables(spark, {"seller_summary": summary})["seller_summary"]
+    return publish_tables(spark, {"seller_summary": summary}, target)["seller_summary"]
 
 
 # Reference SQL (DuckDB, tables as views) for the tests --------------------------------------

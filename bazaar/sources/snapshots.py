@@ -103,13 +103,29 @@ def snapshot_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_tables(spark, root, scratch_folder(spark, "snapshots"), "1")
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None,
-                   label: str = "1") -> dict[str, DataFrame]:
-    """Publish a job's new tables (and its outcome report) as one version; read them back.
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """The highest published version number under `root`, or None. Unfinished attempts don't count."""
+    fs, pattern = _fs(spark, f"{root.rstrip('/')}/v=*/attempt-*/{MARKER}")
+    labels = [found.getPath().getParent().getParent().getName()[2:] for found in fs.globStatus(pattern) or []]
+    return max((int(label) for label in labels if label.isdecimal()), default=None)
 
-    Without `root`, the version goes to a fresh folder under the shared checkpoint folder.
+
+def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the newest version under `root`."""
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no version is published under {root}")
+    return read_version(spark, root, str(version), name)
+
+
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None) -> dict[str, DataFrame]:
+    """Publish a job's new tables (and its outcome report) as the next version under `root`; read them back.
+
+    The new version replaces the one before for `read_current`. Without `root`, it goes to
+    a fresh folder under the shared checkpoint folder.
     """
     if root is None:
         root = scratch_folder(spark, "published")
+    label = str((current_version(spark, root) or 0) + 1)
     publish_version(spark, tables, root, label)
     return {name: read_version(spark, root, label, name) for name in tables}

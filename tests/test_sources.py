@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from bazaar.operators import sellers
 from bazaar.sources import csv_io, snapshots
 from bazaar.tables import TABLE_NAMES, load_tables
 
@@ -69,3 +70,15 @@ def test_unfinished_attempt_stays_invisible(spark, sf0001, scratch_dir):
     assert snapshots.read_version(spark, root, "v2", "members").count() == t.members.count()
     with pytest.raises(FileExistsError):
         snapshots.publish_version(spark, {"members": t.members}, root, "v2")
+
+
+def test_each_refresh_becomes_the_current_version(spark, sf0001, scratch_dir):
+    target = f"{scratch_dir}/sellers"
+    assert snapshots.current_version(spark, target) is None
+    first = sellers.seller_dashboard_job(spark, sf0001, target)
+    # An attempt that died before its marker was written stays invisible.
+    first.limit(0).write.parquet(f"{target}/v=2/attempt-dead/seller_summary")
+    assert snapshots.current_version(spark, target) == 1
+    sellers.seller_dashboard_job(spark, sf0001, target)
+    assert snapshots.current_version(spark, target) == 2
+    assert snapshots.read_current(spark, target, "seller_summary").count() == first.count() > 0
