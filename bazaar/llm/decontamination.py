@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, units after a number and names inside a sentence turn into typed
 placeholders, and what is left is lower-cased without punctuation. Windows of the templates are
-joined by hash. The values behind the placeholders of a match must then map one to one between
-question and document: the same question with other values does, a chance match of templates
-does not. Everything runs as DataFrame expressions.
+joined by hash. Within a matched window, names must map one to one between question and document,
+as a name stands for the same person or place throughout. Numbers and units are free: two
+quantities may be equal in one text and differ in the other. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -83,18 +83,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     documents = materialise(found_in, "benchmark-hit-documents")
     questions = benchmark.select("item_id", _words(benchmark["text"]).alias("item_words"))
     within = lambda words, at: F.slice(words, F.col(at) + 1, window_words)
-    values = (hits.join(documents, "doc_id").join(questions, "item_id")
-              .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"),
-                      F.explode(F.filter(F.arrays_zip(within("item_words", "item_at").alias("item"), within("doc_words", "doc_at").alias("doc")),
-                                         lambda pair: F.contains(pair["item"], F.lit("\u0002")))).alias("value"))
-              .select("doc_id", "item_id", "shift", "value.item", "value.doc").distinct())
-    slots = (values.groupBy("doc_id", "item_id", "shift")
-             .agg(F.count(F.lit(1)).alias("pairs"), F.countDistinct("item").alias("items"), F.countDistinct("doc").alias("docs"),
-                  F.max(F.col("item") != F.col("doc")).alias("changed")))
-    matched = hits.select("*", (F.col("doc_at") - F.col("item_at")).alias("shift")).join(slots, ["doc_id", "item_id", "shift"], "left")
-    consistent = matched.filter("pairs is null or (pairs = items and pairs = docs)")
+    value = lambda word: F.substring_index(word, "\u0002", 1)
+    slots = F.filter(F.arrays_zip(within("item_words", "item_at").alias("item"), within("doc_words", "doc_at").alias("doc")),
+                     lambda pair: F.contains(pair["item"], F.lit("\u0002")))
+    matched = hits.join(documents, "doc_id").join(questions, "item_id").select("doc_id", "item_id", "item_at", "item_windows", slots.alias("slots"))
+    names = F.filter("slots", lambda pair: F.endswith(pair["item"], F.lit("\u0002p")))
+    different = lambda values: F.size(F.array_distinct(values))
+    one_to_one = ((different(names) == different(F.transform(names, lambda pair: pair["item"])))
+                  & (different(names) == different(F.transform(names, lambda pair: pair["doc"]))))
+    consistent = matched.filter(one_to_one).withColumn("changed", F.exists("slots", lambda pair: value(pair["item"]) != value(pair["doc"])))
     return (consistent.groupBy("doc_id", "item_id")
-            .agg((F.countDistinct("item_at") / F.max("item_windows")).alias("coverage"), F.coalesce(F.max("changed"), F.lit(False)).alias("reparameterised"))
+            .agg((F.countDistinct("item_at") / F.max("item_windows")).alias("coverage"), F.max("changed").alias("reparameterised"))
             .filter(F.col("coverage") >= min_coverage))
 
 

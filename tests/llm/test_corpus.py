@@ -164,6 +164,20 @@ def test_contaminated_documents(spark, docs):
     assert decontamination.without_contamination(docs, benchmark).count() == docs.count()
 
 
+def questions_found(spark, questions, texts):
+    """(text number, question number) pairs, both from 0."""
+    found = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                         spark.createDataFrame(list(enumerate(questions)), "item_id long, text string"))
+    return {(row.doc_id, row.item_id) for row in found.collect()}
+
+
+def test_changed_numbers_may_coincide(spark):
+    # Made-up questions.
+    question = "In the shop there were {} pens and {} books on the shelf, and then the owner put {} more of them there before lunch"
+    assert questions_found(spark, [question.format(4, 6, 3)], [question.format(5, 5, 3), question.format(7, 8, 9)]) == {(0, 0), (1, 0)}
+    assert questions_found(spark, [question.format(5, 5, 3)], [question.format(4, 6, 3)]) == {(0, 0)}
+
+
 def test_personal_data(spark, nothing):
     # Made-up addresses and numbers; every seventh card number has a wrong digit.
     rows = [(i, f"Write to a.b{i}@mail.example.com or pay 4539 1488 0343 646{'8' if i % 7 == 0 else '7'} on day 12-{i}-20 1 2 3 from 10.0.0.{i} é +1 (555) 010-0{i:03}")
