@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also when they were given other numbers, names or units.
 
 Texts become templates: numbers, units after a number and names inside a sentence turn into typed
-placeholders, and what is left is lower-cased without punctuation. Windows of the templates are
-joined by hash. Within a matched window, names must map one to one between question and document,
+placeholders, and what is left is lower-cased without punctuation. A capital at the start of a
+sentence doesn't tell a name from another word, so each text is read both ways. Windows of the
+templates are joined by hash. Within a matched window, names must map one to one between question and document,
 as a name stands for the same person or place throughout. Numbers and units are free: two
 quantities may be equal in one text and differ in the other. Everything runs as DataFrame expressions.
 """
@@ -17,66 +18,71 @@ from bazaar.llm.common import materialise, read_documents
 WINDOW_WORDS = 8
 MIN_PLAIN_WORDS = 4  # words of a window that aren't placeholders
 MIN_COVERAGE = 0.5
-BROADCAST_WINDOWS = 500_000  # up to 12 MB; more windows are joined by shuffle
+BROADCAST_WINDOWS = 500_000  # five numbers each, 20 MB; more windows are joined by shuffle
+PLAIN_OPENERS, NAMED_OPENERS = 0, 1  # how a text is read: what a capital at the start of a sentence means
 UNITS = ("km", "m", "cm", "mm", "miles?", "feet", "ft", "inch(?:es)?", "kg", "g", "mg", "pounds?", "lbs?", "tons?", "litres?", "liters?", "ml", "l",
          "hours?", "minutes?", "seconds?", "days?", "weeks?", "months?", "years?", "dollars?", "euros?", "cents?", "percent", "%", "°C", "°F")
 
 
-def _marked(text: Column) -> Column:
-    """Lower-case words without punctuation, separated by one space; a value is followed by U+0002 and its type."""
+def _words(text: Column) -> Column:
+    """Lower-case words without punctuation; a value is followed by U+0002 and its type.
+
+    Types: p for a name inside a sentence, o for any other word with a capital, n for a number, u for its unit.
+    """
     clean = F.translate(F.coalesce(text, F.lit("")), "\u0001\u0002", "  ")
+    unit = rf"(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])"
     # Patterns look at the character itself before what stands ahead of it: most positions fail at once.
     names = F.regexp_replace(clean, r"(?=\p{Lu})(?<=[\p{L}\p{N},;:]\s)(\p{Lu}\p{L}*+)", "$1\u0002p")
-    numbers = F.regexp_replace(names, r"(?=[0-9])(?<![\p{L}\p{N}.,])([0-9]++(?:[.,][0-9]++)*+)(?!\p{L})", " $1\u0002n ")
-    units = F.regexp_replace(numbers, rf"(\u0002n\s{{1,3}})({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "$1$2\u0002u ")
-    return F.trim(F.regexp_replace(F.lower(units), r"[^\p{L}\p{N}\u0002%°]++", " "))
-
-
-def _words(text: Column) -> Column:
-    return F.split(_marked(text), " ")
+    openers = F.regexp_replace(names, r"(?=\p{Lu})(?<![\p{L}\p{N}°])(\p{Lu}\p{L}*+)(?!\u0002)", "$1\u0002o")
+    numbers = F.regexp_replace(openers, rf"(?=[0-9])(?<![\p{{L}}\p{{N}}.,])([0-9]++(?:[.,][0-9]++)*+)(?:(?!\p{{L}})|(?={unit}))", " $1\u0002n ")
+    units = F.regexp_replace(numbers, rf"(\u0002n\s{{1,3}})({unit})", "$1$2\u0002u ")
+    return F.split(F.trim(F.regexp_replace(F.lower(units), r"[^\p{L}\p{N}\u0002%°]++", " ")), " ")
 
 
-def _template(words: Column) -> Column:
-    """Placeholders in place of values: what follows the mark is the type."""
-    return F.transform(words, lambda w: F.when(F.contains(w, F.lit("\u0002")), F.concat(F.lit("\u0002"), F.substring_index(w, "\u0002", -1))).otherwise(w))
+def _is_value(word: Column, reading: Column | int) -> Column:
+    """Whether a placeholder stands for the word in this reading."""
+    return F.contains(word, F.lit("\u0002")) & ((F.lit(reading) == NAMED_OPENERS) | ~F.endswith(word, F.lit("\u0002o")))
 
 
-def _word_hashes(template: Column) -> Column:
-    """Every word's hash, so that the windows over a word hash a number instead of its text again."""
-    return F.transform(template, lambda w: F.xxhash64(w))
+def _hashes(words: Column, reading: int) -> Column:
+    """Every word's hash, or that of its placeholder, so that the windows over a word hash a number instead of its text again."""
+    kind = lambda w: F.translate(F.substring_index(w, "\u0002", -1), "o", "p")
+    plain = lambda w: F.xxhash64(F.substring_index(w, "\u0002", 1))
+    return F.transform(words, lambda w: F.when(~F.contains(w, F.lit("\u0002")), F.xxhash64(w))
+                       .when(_is_value(w, reading), F.xxhash64(F.concat(F.lit("\u0002"), kind(w)))).otherwise(plain(w)))
 
 
-def _windows(hashes: Column, size: int) -> Column:
-    """Hash of every window; none if the text is shorter."""
-    starts = F.when(F.size(hashes) >= size, F.sequence(F.lit(1), F.size(hashes) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + (k - 1)) for k in range(size)]))
+def _windows(texts: DataFrame, size: int) -> DataFrame:
+    """Replace the column `words` by (reading, at, window): the hash of every window in both readings; none if the text is shorter."""
+    keys = [name for name in texts.columns if name != "words"]
+    readings = F.array(*[F.struct(F.lit(reading).alias("reading"), _hashes(F.col("words"), reading).alias("hashes")) for reading in (PLAIN_OPENERS, NAMED_OPENERS)])
+    # Rows first, then one hash for each: inside a lambda, Spark would interpret it instead of compiling it.
+    placed = texts.select(*keys, F.inline(readings)).select("*", F.posexplode("hashes").alias("at", "first")).filter(F.col("at") + size <= F.size("hashes"))
+    return placed.select(*keys, "reading", "at", F.xxhash64("reading", "first", *[F.get("hashes", F.col("at") + k) for k in range(1, size)]).alias("window"))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """(window, item_id, item_at, item_windows) of all questions, without windows that are mostly placeholders."""
-    items = benchmark.select("item_id", _words(benchmark["text"]).alias("words")).withColumn("template", _template(F.col("words")))
-    hashed = items.withColumn("hashes", _word_hashes(F.col("template")))
-    listed = hashed.select("item_id", "template", F.posexplode(_windows(F.col("hashes"), size)).alias("item_at", "window"))
-    plain = F.size(F.filter(F.slice("template", F.col("item_at") + 1, size), lambda w: ~F.startswith(w, F.lit("\u0002"))))
-    kept = listed.filter(plain >= min(MIN_PLAIN_WORDS, size)).select("window", "item_id", "item_at")
-    return kept.join(kept.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows")), "item_id")
+    """(window, item_id, reading, item_at, item_windows) of all questions, without windows that are mostly placeholders."""
+    items = benchmark.select("item_id", _words(benchmark["text"]).alias("words"))
+    listed = _windows(items.withColumn("own", F.col("words")), size)
+    plain = F.size(F.filter(F.slice("own", F.col("at") + 1, size), lambda w: ~_is_value(w, F.col("reading"))))
+    kept = listed.filter(plain >= min(MIN_PLAIN_WORDS, size)).select("window", "item_id", "reading", F.col("at").alias("item_at"))
+    return kept.join(kept.groupBy("item_id", "reading").agg(F.count(F.lit(1)).alias("item_windows")), ["item_id", "reading"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Documents that contain benchmark questions: doc_id, item_id, `coverage` and `reparameterised`.
 
     `docs` has doc_id and text, `benchmark` item_id and text. `coverage` is the share of the question's
-    windows found with consistent values. `reparameterised` says that some value differs. Null and empty
-    texts match nothing, nor do questions with fewer words than a window. Documents or questions that
-    occur several times under one id count once. Empty tables give no rows.
+    windows found with consistent values, in the reading that finds more. `reparameterised` says that some
+    value differs. Null and empty texts match nothing, nor do questions with fewer words than a window.
+    Documents or questions that occur several times under one id count once. Empty tables give no rows.
     """
     items = materialise(benchmark_windows(benchmark, window_words), "benchmark-windows")
     few = items.count() <= BROADCAST_WINDOWS
     source = docs.select("doc_id", "text")
-    # Columns of their own: an expression inside the windows' lambda would be worked out for every window.
-    templates = source.withColumn("words", _words(F.col("text"))).select("doc_id", _word_hashes(_template(F.col("words"))).alias("hashes"))
-    found = templates.select("doc_id", F.posexplode(_windows(F.col("hashes"), window_words)).alias("doc_at", "window"))
-    hits = materialise(found.join(F.broadcast(items) if few else items, "window").drop("window"), "benchmark-hits")
+    found = _windows(source.select("doc_id", _words(F.col("text")).alias("words")), window_words).withColumnRenamed("at", "doc_at")
+    hits = materialise(found.join(F.broadcast(items) if few else items, ["window", "reading"]).drop("window"), "benchmark-hits")
     # The values behind the placeholders of both texts, window by window.
     # Written first: in one plan with the join below, a text's words would be worked out again for each of its windows.
     found_in = source.join(hits.select("doc_id").distinct(), "doc_id").select("doc_id", _words(F.col("text")).alias("doc_words"))
@@ -85,16 +91,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     within = lambda words, at: F.slice(words, F.col(at) + 1, window_words)
     value = lambda word: F.substring_index(word, "\u0002", 1)
     slots = F.filter(F.arrays_zip(within("item_words", "item_at").alias("item"), within("doc_words", "doc_at").alias("doc")),
-                     lambda pair: F.contains(pair["item"], F.lit("\u0002")))
-    matched = hits.join(documents, "doc_id").join(questions, "item_id").select("doc_id", "item_id", "item_at", "item_windows", slots.alias("slots"))
-    names = F.filter("slots", lambda pair: F.endswith(pair["item"], F.lit("\u0002p")))
+                     lambda pair: _is_value(pair["item"], F.col("reading")))
+    matched = hits.join(documents, "doc_id").join(questions, "item_id").select("doc_id", "item_id", "reading", "item_at", "item_windows", slots.alias("slots"))
+    names = F.transform(F.filter("slots", lambda pair: pair["item"].rlike("\u0002[po]$")),
+                        lambda pair: F.struct(value(pair["item"]).alias("item"), value(pair["doc"]).alias("doc")))
     different = lambda values: F.size(F.array_distinct(values))
     one_to_one = ((different(names) == different(F.transform(names, lambda pair: pair["item"])))
                   & (different(names) == different(F.transform(names, lambda pair: pair["doc"]))))
     consistent = matched.filter(one_to_one).withColumn("changed", F.exists("slots", lambda pair: value(pair["item"]) != value(pair["doc"])))
-    return (consistent.groupBy("doc_id", "item_id")
-            .agg((F.countDistinct("item_at") / F.max("item_windows")).alias("coverage"), F.max("changed").alias("reparameterised"))
-            .filter(F.col("coverage") >= min_coverage))
+    return (consistent.groupBy("doc_id", "item_id", "reading")
+            .agg((F.countDistinct("item_at") / F.max("item_windows")).alias("coverage"), F.max("changed").alias("changed"))
+            .filter(F.col("coverage") >= min_coverage)
+            .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("changed").alias("reparameterised")))
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -178,6 +178,14 @@ def test_changed_numbers_may_coincide(spark):
     assert questions_found(spark, [question.format(5, 5, 3)], [question.format(4, 6, 3)]) == {(0, 0)}
 
 
+def test_names_that_open_sentences_and_attached_units(spark):
+    # Made-up questions.
+    apples = "Tom has 5 apples. Tom buys 7 more apples at the market. Tom eats 3 apples. How many apples are left?"
+    weights = "One box of 12kg and another of 5kg stand on a scale that holds 90kg before it breaks in two"
+    texts = [apples.replace("Tom", "Anna"), weights.replace("12", "14").replace("5", "6").replace("90", "80"), apples.lower(), weights.replace("kg", " kg")]
+    assert questions_found(spark, [apples, weights], texts) == {(0, 0), (1, 1), (2, 0), (3, 1)}
+
+
 def test_personal_data(spark, nothing):
     # Made-up addresses and numbers; every seventh card number has a wrong digit.
     rows = [(i, f"Write to a.b{i}@mail.example.com or pay 4539 1488 0343 646{'8' if i % 7 == 0 else '7'} on day 12-{i}-20 1 2 3 from 10.0.0.{i} é +1 (555) 010-0{i:03}")
