@@ -3,7 +3,8 @@
 Texts become templates: numbers, units after a number and names inside a sentence turn into typed
 placeholders, and what is left is lower-cased without punctuation. A capital at the start of a
 sentence doesn't tell a name from another word, so each text is read both ways. Windows of the
-templates are joined by hash. Within a matched window, names must map one to one between question and document,
+templates are joined by hash. Questions that are too short for that, or mostly values, are looked
+for word by word. Within a matched window, names must map one to one between question and document,
 as a name stands for the same person or place throughout. Numbers and units are free: two
 quantities may be equal in one text and differ in the other. Everything runs as DataFrame expressions.
 """
@@ -19,7 +20,8 @@ WINDOW_WORDS = 8
 MIN_PLAIN_WORDS = 4  # words of a window that aren't placeholders
 MIN_COVERAGE = 0.5
 BROADCAST_WINDOWS = 500_000  # five numbers each, 20 MB; more windows are joined by shuffle
-PLAIN_OPENERS, NAMED_OPENERS = 0, 1  # how a text is read: what a capital at the start of a sentence means
+# How a text is read: with a sentence's first word as it is or as a name, or without any placeholders.
+PLAIN_OPENERS, NAMED_OPENERS, EXACT = 0, 1, 2
 UNITS = ("km", "m", "cm", "mm", "miles?", "feet", "ft", "inch(?:es)?", "kg", "g", "mg", "pounds?", "lbs?", "tons?", "litres?", "liters?", "ml", "l",
          "hours?", "minutes?", "seconds?", "days?", "weeks?", "months?", "years?", "dollars?", "euros?", "cents?", "percent", "%", "°C", "°F")
 
@@ -41,7 +43,7 @@ def _words(text: Column) -> Column:
 
 def _is_value(word: Column, reading: Column | int) -> Column:
     """Whether a placeholder stands for the word in this reading."""
-    return F.contains(word, F.lit("\u0002")) & ((F.lit(reading) == NAMED_OPENERS) | ~F.endswith(word, F.lit("\u0002o")))
+    return F.contains(word, F.lit("\u0002")) & ((F.lit(reading) == NAMED_OPENERS) | (F.lit(reading) == PLAIN_OPENERS) & ~F.endswith(word, F.lit("\u0002o")))
 
 
 def _hashes(words: Column, reading: int) -> Column:
@@ -52,21 +54,28 @@ def _hashes(words: Column, reading: int) -> Column:
                        .when(_is_value(w, reading), F.xxhash64(F.concat(F.lit("\u0002"), kind(w)))).otherwise(plain(w)))
 
 
-def _windows(texts: DataFrame, size: int) -> DataFrame:
-    """Replace the column `words` by (reading, at, window): the hash of every window in both readings; none if the text is shorter."""
+def _windows(texts: DataFrame, readings: list[tuple[int, int]]) -> DataFrame:
+    """Replace the column `words` by (reading, length, at, window): the hash of every window of each (reading, length); none if the text is shorter."""
     keys = [name for name in texts.columns if name != "words"]
-    readings = F.array(*[F.struct(F.lit(reading).alias("reading"), _hashes(F.col("words"), reading).alias("hashes")) for reading in (PLAIN_OPENERS, NAMED_OPENERS)])
+    read = F.array(*[F.struct(F.lit(reading).alias("reading"), F.lit(length).alias("length"), _hashes(F.col("words"), reading).alias("hashes")) for reading, length in readings])
     # Rows first, then one hash for each: inside a lambda, Spark would interpret it instead of compiling it.
-    placed = texts.select(*keys, F.inline(readings)).select("*", F.posexplode("hashes").alias("at", "first")).filter(F.col("at") + size <= F.size("hashes"))
-    return placed.select(*keys, "reading", "at", F.xxhash64("reading", "first", *[F.get("hashes", F.col("at") + k) for k in range(1, size)]).alias("window"))
+    placed = texts.select(*keys, F.inline(read)).select("*", F.posexplode("hashes").alias("at", "first")).filter(F.col("at") + F.col("length") <= F.size("hashes"))
+    others = [F.when(F.col("length") > k, F.get("hashes", F.col("at") + k)) for k in range(1, max(length for _, length in readings))]
+    return placed.select(*keys, "reading", "length", "at", F.xxhash64("reading", "first", *others).alias("window"))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """(window, item_id, reading, item_at, item_windows) of all questions, without windows that are mostly placeholders."""
-    items = benchmark.select("item_id", _words(benchmark["text"]).alias("words"))
-    listed = _windows(items.withColumn("own", F.col("words")), size)
+    """(window, item_id, reading, length, item_at, item_windows) of all questions.
+
+    Windows that are mostly placeholders are left out. A question that has no others when all its capitals
+    count as names gets exact windows, as long as the question if it is shorter than `size`.
+    """
+    items = benchmark.select("item_id", _words(benchmark["text"]).alias("words")).filter(F.get("words", F.lit(0)) != "").withColumn("own", F.col("words"))
     plain = F.size(F.filter(F.slice("own", F.col("at") + 1, size), lambda w: ~_is_value(w, F.col("reading"))))
-    kept = listed.filter(plain >= min(MIN_PLAIN_WORDS, size)).select("window", "item_id", "reading", F.col("at").alias("item_at"))
+    templates = _windows(items, [(PLAIN_OPENERS, size), (NAMED_OPENERS, size)]).filter(plain >= min(MIN_PLAIN_WORDS, size))
+    others = items.join(templates.filter(F.col("reading") == NAMED_OPENERS).select("item_id").distinct(), "item_id", "left_anti")
+    exact = _windows(others, [(EXACT, length) for length in range(1, size + 1)]).filter(F.col("length") == F.least(F.size("own"), F.lit(size)))
+    kept = templates.unionByName(exact).select("window", "item_id", "reading", "length", F.col("at").alias("item_at"))
     return kept.join(kept.groupBy("item_id", "reading").agg(F.count(F.lit(1)).alias("item_windows")), ["item_id", "reading"])
 
 
@@ -75,20 +84,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
 
     `docs` has doc_id and text, `benchmark` item_id and text. `coverage` is the share of the question's
     windows found with consistent values, in the reading that finds more. `reparameterised` says that some
-    value differs. Null and empty texts match nothing, nor do questions with fewer words than a window.
-    Documents or questions that occur several times under one id count once. Empty tables give no rows.
+    value differs. Questions that are shorter than a window or mostly values are found as exact copies only,
+    whatever their case and punctuation. Null and empty texts match nothing. Documents or questions that occur several times under one id count once. Empty tables give no rows.
     """
     items = materialise(benchmark_windows(benchmark, window_words), "benchmark-windows")
     few = items.count() <= BROADCAST_WINDOWS
     source = docs.select("doc_id", "text")
-    found = _windows(source.select("doc_id", _words(F.col("text")).alias("words")), window_words).withColumnRenamed("at", "doc_at")
+    exact = [(EXACT, row["length"]) for row in items.filter(F.col("reading") == EXACT).select("length").distinct().collect()]  # one for each length up to a window's
+    readings = [(PLAIN_OPENERS, window_words), (NAMED_OPENERS, window_words), *exact]
+    found = _windows(source.select("doc_id", _words(F.col("text")).alias("words")), readings).drop("length").withColumnRenamed("at", "doc_at")
     hits = materialise(found.join(F.broadcast(items) if few else items, ["window", "reading"]).drop("window"), "benchmark-hits")
     # The values behind the placeholders of both texts, window by window.
     # Written first: in one plan with the join below, a text's words would be worked out again for each of its windows.
     found_in = source.join(hits.select("doc_id").distinct(), "doc_id").select("doc_id", _words(F.col("text")).alias("doc_words"))
     documents = materialise(found_in, "benchmark-hit-documents")
     questions = benchmark.select("item_id", _words(benchmark["text"]).alias("item_words"))
-    within = lambda words, at: F.slice(words, F.col(at) + 1, window_words)
+    within = lambda words, at: F.slice(words, F.col(at) + 1, F.col("length"))
     value = lambda word: F.substring_index(word, "\u0002", 1)
     slots = F.filter(F.arrays_zip(within("item_words", "item_at").alias("item"), within("doc_words", "doc_at").alias("doc")),
                      lambda pair: _is_value(pair["item"], F.col("reading")))

@@ -186,6 +186,13 @@ def test_names_that_open_sentences_and_attached_units(spark):
     assert questions_found(spark, [apples, weights], texts) == {(0, 0), (1, 1), (2, 0), (3, 1)}
 
 
+def test_short_questions_and_those_made_of_values(spark):
+    # Made-up questions.
+    questions = ["What is 12 times 7?", "What is 12 + 34 + 56 + 78 + 90 + 11?", "Which Large River Flows Through The Old Town Of Paris?", "", None]
+    texts = [f"Here is one more: {question} Think well." for question in questions[:3]] + ["What is 13 times 7?", "", None]
+    assert questions_found(spark, questions, texts) == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_personal_data(spark, nothing):
     # Made-up addresses and numbers; every seventh card number has a wrong digit.
     rows = [(i, f"Write to a.b{i}@mail.example.com or pay 4539 1488 0343 646{'8' if i % 7 == 0 else '7'} on day 12-{i}-20 1 2 3 from 10.0.0.{i} é +1 (555) 010-0{i:03}")
