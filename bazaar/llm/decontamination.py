@@ -19,9 +19,10 @@ from bazaar.llm.common import materialise, read_documents
 WINDOW_WORDS = 8
 MIN_PLAIN_WORDS = 4  # words of a window that aren't placeholders
 MIN_COVERAGE = 0.5
-BROADCAST_WINDOWS = 500_000  # five numbers each, 20 MB; more windows are joined by shuffle
+BROADCAST_WINDOWS = 500_000  # seven numbers each, 28 MB; more windows are joined by shuffle
 # How a text is read: with a sentence's first word as it is or as a name, or without any placeholders.
 PLAIN_OPENERS, NAMED_OPENERS, EXACT = 0, 1, 2
+ITEM = ["item_id", "item_text"]  # an identifier may have several texts, each a question of its own
 UNITS = ("km", "m", "cm", "mm", "miles?", "feet", "ft", "inch(?:es)?", "kg", "g", "mg", "pounds?", "lbs?", "tons?", "litres?", "liters?", "ml", "l",
          "hours?", "minutes?", "seconds?", "days?", "weeks?", "months?", "years?", "dollars?", "euros?", "cents?", "percent", "%", "°C", "°F")
 
@@ -64,19 +65,19 @@ def _windows(texts: DataFrame, readings: list[tuple[int, int]]) -> DataFrame:
     return placed.select(*keys, "reading", "length", "at", F.xxhash64("reading", "first", *others).alias("window"))
 
 
-def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """(window, item_id, reading, length, item_at, item_windows) of all questions.
+def benchmark_windows(questions: DataFrame, size: int) -> DataFrame:
+    """(window, item_id, item_text, reading, length, item_at, item_windows) of all questions (item_id, item_text, item_words).
 
     Windows that are mostly placeholders are left out. A question that has no others when all its capitals
     count as names gets exact windows, as long as the question if it is shorter than `size`.
     """
-    items = benchmark.select("item_id", _words(benchmark["text"]).alias("words")).filter(F.get("words", F.lit(0)) != "").withColumn("own", F.col("words"))
+    items = questions.filter(F.get("item_words", F.lit(0)) != "").select("item_id", "item_text", F.col("item_words").alias("words"), F.col("item_words").alias("own"))
     plain = F.size(F.filter(F.slice("own", F.col("at") + 1, size), lambda w: ~_is_value(w, F.col("reading"))))
     templates = _windows(items, [(PLAIN_OPENERS, size), (NAMED_OPENERS, size)]).filter(plain >= min(MIN_PLAIN_WORDS, size))
-    others = items.join(templates.filter(F.col("reading") == NAMED_OPENERS).select("item_id").distinct(), "item_id", "left_anti")
+    others = items.join(templates.filter(F.col("reading") == NAMED_OPENERS).select(*ITEM).distinct(), ITEM, "left_anti")
     exact = _windows(others, [(EXACT, length) for length in range(1, size + 1)]).filter(F.col("length") == F.least(F.size("own"), F.lit(size)))
-    kept = templates.unionByName(exact).select("window", "item_id", "reading", "length", F.col("at").alias("item_at"))
-    return kept.join(kept.groupBy("item_id", "reading").agg(F.count(F.lit(1)).alias("item_windows")), ["item_id", "reading"])
+    kept = templates.unionByName(exact).select("window", *ITEM, "reading", "length", F.col("at").alias("item_at"))
+    return kept.join(kept.groupBy(*ITEM, "reading").agg(F.count(F.lit(1)).alias("item_windows")), [*ITEM, "reading"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -87,7 +88,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     value differs. Questions that are shorter than a window or mostly values are found as exact copies only,
     whatever their case and punctuation. Null and empty texts match nothing. Documents or questions that occur several times under one id count once. Empty tables give no rows.
     """
-    items = materialise(benchmark_windows(benchmark, window_words), "benchmark-windows")
+    texts = benchmark.select("item_id", "text").distinct()
+    questions = materialise(texts.select("item_id", F.xxhash64("text").alias("item_text"), _words(F.col("text")).alias("item_words")), "benchmark-questions")
+    items = materialise(benchmark_windows(questions, window_words), "benchmark-windows")
     few = items.count() <= BROADCAST_WINDOWS
     source = docs.select("doc_id", "text")
     exact = [(EXACT, row["length"]) for row in items.filter(F.col("reading") == EXACT).select("length").distinct().collect()]  # one for each length up to a window's
@@ -98,19 +101,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     # Written first: in one plan with the join below, a text's words would be worked out again for each of its windows.
     found_in = source.join(hits.select("doc_id").distinct(), "doc_id").select("doc_id", _words(F.col("text")).alias("doc_words"))
     documents = materialise(found_in, "benchmark-hit-documents")
-    questions = benchmark.select("item_id", _words(benchmark["text"]).alias("item_words"))
     within = lambda words, at: F.slice(words, F.col(at) + 1, F.col("length"))
     value = lambda word: F.substring_index(word, "\u0002", 1)
     slots = F.filter(F.arrays_zip(within("item_words", "item_at").alias("item"), within("doc_words", "doc_at").alias("doc")),
                      lambda pair: _is_value(pair["item"], F.col("reading")))
-    matched = hits.join(documents, "doc_id").join(questions, "item_id").select("doc_id", "item_id", "reading", "item_at", "item_windows", slots.alias("slots"))
+    matched = hits.join(documents, "doc_id").join(questions, ITEM).select("doc_id", *ITEM, "reading", "item_at", "item_windows", slots.alias("slots"))
     names = F.transform(F.filter("slots", lambda pair: pair["item"].rlike("\u0002[po]$")),
                         lambda pair: F.struct(value(pair["item"]).alias("item"), value(pair["doc"]).alias("doc")))
     different = lambda values: F.size(F.array_distinct(values))
     one_to_one = ((different(names) == different(F.transform(names, lambda pair: pair["item"])))
                   & (different(names) == different(F.transform(names, lambda pair: pair["doc"]))))
     consistent = matched.filter(one_to_one).withColumn("changed", F.exists("slots", lambda pair: value(pair["item"]) != value(pair["doc"])))
-    return (consistent.groupBy("doc_id", "item_id", "reading")
+    return (consistent.groupBy("doc_id", *ITEM, "reading")
             .agg((F.countDistinct("item_at") / F.max("item_windows")).alias("coverage"), F.max("changed").alias("changed"))
             .filter(F.col("coverage") >= min_coverage)
             .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("changed").alias("reparameterised")))

@@ -193,6 +193,14 @@ def test_short_questions_and_those_made_of_values(spark):
     assert questions_found(spark, questions, texts) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_repeated_benchmark_rows_count_once(spark):
+    # Made-up questions; the second text of item 1 is much longer than the first.
+    short, long = "A farmer counts the hens in the yard before the sun goes down", " ".join(f"other{i}" for i in "abcdefghijklmnopqrstuvwxyz")
+    benchmark = spark.createDataFrame([(1, short), (1, short), (1, short), (1, long)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame([(5, short)], "doc_id long, text string"), benchmark).collect()
+    assert [(row.doc_id, row.item_id, row.coverage) for row in found] == [(5, 1, 1.0)]
+
+
 def test_personal_data(spark, nothing):
     # Made-up addresses and numbers; every seventh card number has a wrong digit.
     rows = [(i, f"Write to a.b{i}@mail.example.com or pay 4539 1488 0343 646{'8' if i % 7 == 0 else '7'} on day 12-{i}-20 1 2 3 from 10.0.0.{i} é +1 (555) 010-0{i:03}")
