@@ -19,8 +19,8 @@ import numpy as np
 
 BLOCK_IDS = 2048
 SLOT_BITS = 10  # contexts remembered by a block, for each order
-WEIGHT_BITS, ID_BITS = 12, 16
-MOST_IDS = 1 << 15  # different ids in one frame
+WEIGHT_BITS = 12
+MOST_IDS = 1 << 19  # different ids in one frame, above the size of any common vocabulary
 _TOP, _LEAST, _LOW = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64((1 << 32) - 1)
 _WORD = np.uint64(16)
 _HEADER = struct.Struct("<III")
@@ -62,12 +62,17 @@ class _Model:
         self.one[:n] = ids
 
 
+def _id_bits(n: int) -> int:
+    """Precision of a table of `n` ids: 16 to 20 bits, so that at least half of it follows their counts."""
+    return max(16, (n - 1).bit_length() + 1)
+
+
 def _frequencies(ranks: np.ndarray, n: int) -> np.ndarray:
-    """Counts of the frame's ids, scaled to a sum of 2^16 with none at zero."""
+    """Counts of the frame's ids, scaled to a sum of 2^_id_bits(n) with none at zero."""
     counts = np.bincount(ranks, minlength=n).astype(np.int64)
-    room = (1 << ID_BITS) - n
+    room = (1 << _id_bits(n)) - n
     scaled = 1 + counts * room // max(int(counts.sum()), 1)
-    scaled[int(np.argmax(scaled))] += (1 << ID_BITS) - int(scaled.sum())
+    scaled[int(np.argmax(scaled))] += (1 << _id_bits(n)) - int(scaled.sum())
     return scaled
 
 
@@ -95,7 +100,7 @@ def encode(ids: np.ndarray) -> bytes:
     blocks = len(lengths)
     if not blocks:
         return _HEADER.pack(0, 0, 0)
-    sizes = _frequencies(ranks, len(table))
+    sizes, bits = _frequencies(ranks, len(table)), _id_bits(len(table))
     starts = np.cumsum(sizes) - sizes
     padded = np.zeros(blocks * BLOCK_IDS, dtype=np.int64)
     padded[:len(ids)] = ranks
@@ -111,7 +116,7 @@ def encode(ids: np.ndarray) -> bytes:
         begin = np.where(choice == 0, 0, np.where(choice == 1, model.end2, model.end1))
         end = np.where(choice == 0, model.end2, np.where(choice == 1, model.end1, 4096))
         plain = choice == 2
-        lo, wide = _narrow(low[:n], width[:n], begin, end - begin, plain, starts[current], sizes[current])
+        lo, wide = _narrow(low[:n], width[:n], begin, end - begin, plain, starts[current], sizes[current], bits)
         model.update(n, current, choice)
         ready, wide = _settled(lo, wide)
         while ready.any():
@@ -135,12 +140,12 @@ def encode(ids: np.ndarray) -> bytes:
     return _HEADER.pack(len(ids), len(table), len(head)) + head + payload.tobytes()
 
 
-def _narrow(low, width, begin, share, plain, start, size):
+def _narrow(low, width, begin, share, plain, start, size, bits):
     """Narrow each block's interval to its choice and, where `plain`, to its id under order 0."""
     part = width >> np.uint64(WEIGHT_BITS)
     low = low + part * begin.astype(np.uint64)
     width = part * share.astype(np.uint64)
-    part = width >> np.uint64(ID_BITS)
+    part = width >> np.uint64(bits)
     return (np.where(plain, low + part * start.astype(np.uint64), low), np.where(plain, part * size.astype(np.uint64), width))
 
 
@@ -150,7 +155,7 @@ def decode(frame: bytes) -> np.ndarray:
     if not total:
         return np.zeros(0, dtype=np.uint32)
     head = np.frombuffer(zlib.decompress(frame[_HEADER.size:_HEADER.size + n_head]), dtype="<u4")
-    lengths = _lengths(total)
+    lengths, bits = _lengths(total), _id_bits(n_table)
     blocks = len(lengths)
     table = np.cumsum(head[:n_table], dtype=np.uint32)
     sizes = head[n_table:2 * n_table].astype(np.int64)
@@ -176,10 +181,10 @@ def decode(frame: bytes) -> np.ndarray:
         plain = choice == 2
         begin = np.where(choice == 0, 0, np.where(plain, model.end1, model.end2))
         end = np.where(choice == 0, model.end2, np.where(plain, 4096, model.end1))
-        inner = (part * (end - begin).astype(np.uint64)) >> np.uint64(ID_BITS)
-        place = np.minimum((offset - part * begin.astype(np.uint64)) // inner, np.uint64(65535))
+        inner = (part * (end - begin).astype(np.uint64)) >> np.uint64(bits)
+        place = np.minimum((offset - part * begin.astype(np.uint64)) // inner, np.uint64((1 << bits) - 1))
         current = np.where(plain, id_at[place.astype(np.int64)], np.where(choice == 0, model.id2, model.id1))
-        lo, wide = _narrow(lo, wide, begin, end - begin, plain, starts[current], sizes[current])
+        lo, wide = _narrow(lo, wide, begin, end - begin, plain, starts[current], sizes[current], bits)
         model.update(n, current, choice)
         steps[step, :n] = current
         ready, wide = _settled(lo, wide)

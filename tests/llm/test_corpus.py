@@ -164,6 +164,13 @@ def test_contaminated_documents(spark, docs):
     assert decontamination.without_contamination(docs, benchmark).count() == docs.count()
 
 
+@pytest.mark.parametrize("different", [50_000, 200_000])
+def test_one_document_may_hold_a_whole_vocabulary(different):
+    ids = np.random.default_rng(1).permutation(np.arange(different, dtype=np.uint32).repeat(2))
+    (_, _, n, frame), = token_files._frames([1], [ids.astype("<u4").tobytes()])
+    assert n == len(ids) and (range_coder.decode(frame) == ids).all()
+
+
 def questions_found(spark, questions, texts):
     """(text number, question number) pairs, both from 0."""
     found = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
