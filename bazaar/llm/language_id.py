@@ -5,6 +5,9 @@ letter statistics, how often pages in it declare the language that this page dec
 often they have this address suffix. The prior is the mix of languages on the page's host,
 smoothed towards that of its domain, which is smoothed towards that of the whole corpus. Host,
 domain, suffix and declaration counts come from grouped aggregation over all rows.
+
+A text may also be in none of the languages: it is then less likely under all of their letter
+statistics than if every letter group were equally common.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ GRAM_BUCKETS = 1 << 14
 TEXT_WEIGHT = 0.2  # neighbouring letter groups overlap, so a group counts for less than independent evidence
 HOST_STRENGTH = 5.0  # rows that the level above counts for
 MIN_PROBABILITY = 0.5
+OTHER_SHARE = 0.01  # rows expected in other languages; the address and declaration count as for the language named
 
 
 def gram_counts(text: bytes) -> np.ndarray:
@@ -59,16 +63,17 @@ def fit_text_model(rows: DataFrame, languages: Sequence[str] = LANGUAGES, sample
 
 
 def _scored(rows: DataFrame, model: np.ndarray) -> DataFrame:
-    """Replace the text by its log-likelihood under each language and whether it has letters."""
+    """Replace the text by its log-likelihood under each language and under none, and whether it has letters."""
     def score(batch: pa.RecordBatch) -> dict[str, object]:
-        likelihoods, letters = [], []
+        likelihoods, unlisted, letters = [], [], []
         for text in utf8_values(batch):
             counts = gram_counts(text)
             used = np.flatnonzero(counts)
             likelihoods.append((model[:, used] @ counts[used]).tolist())
+            unlisted.append(-float(np.log(GRAM_BUCKETS) * counts.sum()))
             letters.append(len(used) > 0)
-        return {**{name: batch.column(name) for name in ("id", "declared", "host")}, "likelihoods": likelihoods, "letters": letters}
-    return map_batches(rows.select("id", "declared", "host", "text"), "id long, declared string, host string, likelihoods array<double>, letters boolean", score)
+        return {**{name: batch.column(name) for name in ("id", "declared", "host")}, "likelihoods": likelihoods, "unlisted": unlisted, "letters": letters}
+    return map_batches(rows.select("id", "declared", "host", "text"), "id long, declared string, host string, likelihoods array<double>, unlisted double, letters boolean", score)
 
 
 def _shares(rows: DataFrame, key: str, n: int) -> DataFrame:
@@ -81,7 +86,8 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] = LANGUAGES, sa
 
     `declared` is the language that the markup or the source states, if any. A row is accepted if its
     text has letters and the most likely language reaches `min_probability`. Texts without letters, null
-    and empty ones included, get language 'und'. Missing declarations and hosts are values of their own.
+    and empty ones included, get language 'und', and so do texts that are more likely in none of the
+    languages. One that is spelled much like a listed language can still pass for it. Missing declarations and hosts are values of their own.
     Each input row gives one row, ties go to the first language, and an empty table gives no rows.
     """
     n = len(languages)
@@ -92,12 +98,13 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] = LANGUAGES, sa
         "*", F.coalesce("declared", F.lit("")).alias("said"), F.coalesce("host", F.lit("")).alias("site"),
         F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), ".").alias("domain"), F.element_at(parts, -1).alias("suffix"),
         (F.array_position("likelihoods", F.array_max("likelihoods")) - 1).cast("int").alias("best")), "language-evidence")
-    whole = [F.count(F.when(F.col("letters") & (F.col("best") == i), 1)).alias(str(i)) for i in range(n)]
+    listed = F.col("letters") & (F.array_max("likelihoods") >= F.col("unlisted"))  # other languages say nothing about a host's mix of these
+    whole = [F.count(F.when(listed & (F.col("best") == i), 1)).alias(str(i)) for i in range(n)]
     totals = [float(x) for x in scored.agg(*whole).first()]
     overall = [(x + 1) / (sum(totals) + n) for x in totals]
     joined = scored
     for key in ("site", "domain", "suffix", "said"):
-        counts = materialise(_shares(scored.filter("letters"), key, n), f"language-by-{key}")
+        counts = materialise(_shares(scored.filter(listed), key, n), f"language-by-{key}")
         joined = joined.join(counts, joined[key] == counts[f"of_{key}"], "left")
 
     def counted(key: str, i: int) -> Column:
@@ -108,10 +115,12 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] = LANGUAGES, sa
 
     logs = [F.col("likelihoods")[i] * TEXT_WEIGHT + F.log(smoothed("site", i, smoothed("domain", i, F.lit(overall[i]))))
             + F.log((counted("suffix", i) + 1) / (totals[i] + n)) + F.log((counted("said", i) + 1) / (totals[i] + n)) for i in range(n)]
-    fused = joined.select("id", "letters", F.array(*logs).alias("logs")).withColumn("top", F.array_max("logs"))
-    probability = 1 / F.aggregate("logs", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("top")))
-    named = F.element_at(F.array(*map(F.lit, languages)), F.array_position("logs", F.col("top")).cast("int"))
-    return fused.select("id", F.when(F.col("letters"), named).otherwise("und").alias("language"), F.when(F.col("letters"), probability).otherwise(0.0).alias("probability"),
+    fused = joined.select("id", "letters", "likelihoods", "unlisted", F.array(*logs).alias("logs")).withColumn("top", F.array_max("logs"))
+    first = F.array_position("logs", F.col("top")).cast("int")
+    other = OTHER_SHARE * F.exp(TEXT_WEIGHT * (F.col("unlisted") - F.element_at("likelihoods", first)))
+    probability = 1 / (F.aggregate("logs", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("top"))) + other)
+    named = F.element_at(F.array(*map(F.lit, languages)), first)
+    return fused.select("id", F.when(F.col("letters") & (other <= 1), named).otherwise("und").alias("language"), F.when(F.col("letters"), probability).otherwise(0.0).alias("probability"),
                         (F.col("letters") & (probability >= min_probability)).alias("accepted"))
 
 

@@ -229,6 +229,17 @@ def test_language_on_held_out_rows(spark, data_root, nothing):
     assert language_id.identified_rows(nothing).count() == 0
 
 
+def test_texts_in_other_languages_are_rejected(spark, data_root):
+    # Made-up sentences in Greek, Russian and Italian.
+    others = ["Ο γάτος κάθεται στο παράθυρο και κοιτάζει τα πουλιά που πετούν πάνω από τη θάλασσα.",
+              "Кошка сидит на окне и смотрит на птиц, которые летают над морем.",
+              "Il gatto siede alla finestra e guarda gli uccelli che volano sopra il mare ogni mattina."]
+    table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").selectExpr("doc_id id", "text", "lang declared", "source host")
+    rows = table.unionByName(spark.createDataFrame([(-1 - i, text, None, None) for i, text in enumerate(others)], "id long, text string, declared string, host string"))
+    found = language_id.identify_languages(rows).collect()
+    assert {(row.id, row.language) for row in found if not row.accepted} == {(-1, "und"), (-2, "und"), (-3, "und")}
+
+
 def test_tool_calls(spark):
     # Made-up conversations: a chain, a cycle, a wrong type, a call without result and a result without call.
     calls = spark.createDataFrame([("c", "1", 1, "find", '{"n": 2, "q": "x"}', None), ("c", "2", 3, "find", '{"q":"y","n":"z"}', "1"), ("c", "3", 5, "find", '{"q":"y"}', "2"),
