@@ -9,7 +9,7 @@ conversation of any length is never gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.common import materialise
@@ -34,22 +34,27 @@ def call_levels(calls: DataFrame) -> DataFrame:
     return steps.select(*KEY, F.when(F.col("above").isNull(), F.col("level")).alias("level"))
 
 
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows with both identifiers, with `repeat`: how many earlier rows have the same ones."""
+    usable = rows.filter(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
+    return usable.select(*KEY, *order, (F.row_number().over(Window.partitionBy(*KEY).orderBy(*order)) - 1).alias("repeat"))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call, and per result without a call: conv_id, call_id, turn, level, status, errors and record.
+    """One row per call, and per result without a call of its own: conv_id, call_id, turn, level, status, errors and record.
 
     calls: conv_id, call_id, turn, tool, arguments (JSON text), parent_id. results: conv_id, call_id,
     turn, content. schemas: tool, field, type (string, number, boolean, array or object), required.
-    status is 'ok', 'invalid' (see errors), 'no_result', 'cycle' or 'no_call', the last of these that
-    holds. Of calls or results that repeat an identifier the earliest counts. Rows without conv_id or
+    status is 'ok', 'invalid' (see errors), 'no_result', 'cycle', 'no_call' or 'repeated_id', the last of
+    these that holds. Of calls or results that repeat an identifier the earliest is linked; each later one
+    is a row of its own with status 'repeated_id' and no level. Rows without conv_id or
     call_id can't be linked and are left out. `record` is JSON with sorted keys and no white space.
     Null arguments count as an empty object; unknown tools and fields are errors. Empty tables give no rows.
     """
-    usable = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    first = calls.filter(usable).groupBy(*KEY).agg(F.min(F.struct("turn", "tool", "arguments", "parent_id")).alias("c")).select(*KEY, "c.*")
-    own = materialise(first, "tool-calls")
-    answers = results.filter(usable).groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("r")).select(*KEY, F.col("r.turn").alias("answered"), F.col("r.content").alias("content"))
+    own = materialise(_numbered(calls, "turn", "tool", "arguments", "parent_id"), "tool-calls")
+    answers = _numbered(results, "turn", "content").select(F.col("conv_id").alias("of_conv"), F.col("call_id").alias("of_call"), F.col("turn").alias("answered"), "content", F.col("repeat").alias("again"))
     fields = schemas.groupBy("tool").agg(F.collect_set(F.struct("field", "type", "required")).alias("fields"))  # a tool's own fields: few
-    parsed = (own.join(call_levels(own), KEY).join(fields, "tool", "left")
+    parsed = (own.join(call_levels(own.filter("repeat = 0")), KEY).join(fields, "tool", "left")
               .withColumn("json", F.expr("try_parse_json(coalesce(arguments, '{}'))"))
               .withColumn("values", F.expr("try_variant_get(json, '$', 'map<string,variant>')")))
     found = ("case when {0} = 'STRING' then 'string' when {0} = 'BOOLEAN' then 'boolean' when {0} rlike '^(BIGINT|DECIMAL|DOUBLE|FLOAT)' then 'number' "
@@ -59,8 +64,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         transform(filter(fields, f -> coalesce(map_contains_key(values, f.field), false) and {found} <> f.type), f -> concat('wrong type of ', f.field)),
         transform(filter(map_keys(values), k -> not exists(fields, f -> f.field = k)), k -> concat('unknown ', k))))""")
     errors = (F.when(F.col("fields").isNull(), F.array(F.lit("unknown tool"))).when(F.col("values").isNull(), F.array(F.lit("arguments are no JSON object"))).otherwise(problems))
-    linked = parsed.withColumn("errors", errors).join(answers, KEY, "full_outer")
-    status = (F.when(F.col("turn").isNull() & F.col("errors").isNull(), "no_call").when(F.col("level").isNull(), "cycle").when(F.col("answered").isNull(), "no_result")
+    # A sum, so that the join needs no more than the rows' order by identifier.
+    first = (F.col("conv_id") == F.col("of_conv")) & (F.col("call_id") == F.col("of_call")) & (F.col("repeat") + F.col("again") == 0)
+    linked = parsed.withColumn("errors", errors).join(answers, first, "full_outer")
+    linked = linked.withColumns({"conv_id": F.coalesce("conv_id", "of_conv"), "call_id": F.coalesce("call_id", "of_call"), "repeated": F.coalesce("repeat", "again") > 0})
+    status = (F.when(F.col("repeated"), "repeated_id").when(F.col("turn").isNull() & F.col("errors").isNull(), "no_call").when(F.col("level").isNull(), "cycle").when(F.col("answered").isNull(), "no_result")
               .when(F.size("errors") > 0, "invalid").otherwise("ok"))
     record = F.expr("to_json(parse_json(to_json(named_struct('arguments', json, 'id', call_id, 'result', content, 'tool', tool))))")
-    return linked.select(*KEY, F.coalesce("turn", "answered").alias("turn"), "level", status.alias("status"), F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), record.alias("record"))
+    return linked.select(*KEY, F.coalesce("turn", "answered").alias("turn"), F.when(~F.col("repeated"), F.col("level")).alias("level"), status.alias("status"), F.coalesce("errors", F.array().cast("array<string>")).alias("errors"), record.alias("record"))

@@ -247,8 +247,20 @@ def test_tool_calls(spark):
                                   "conv_id string, call_id string, turn int, tool string, arguments string, parent_id string")
     results = spark.createDataFrame([("c", "1", 2, "r"), ("c", "2", 4, None), ("e", "9", 1, "lost")], "conv_id string, call_id string, turn int, content string")
     schemas = spark.createDataFrame([("find", "q", "string", True), ("find", "n", "number", False)], "tool string, field string, type string, required boolean")
-    found = {(row.conv_id, row.call_id): row for row in tool_calls.link_tool_calls(calls, results, schemas).collect()}
+    rows = tool_calls.link_tool_calls(calls, results, schemas).collect()
+    assert [(row.conv_id, row.call_id, row.turn) for row in rows if row.status == "repeated_id"] == [("c", "3", 6)]
+    found = {(row.conv_id, row.call_id): row for row in rows if row.status != "repeated_id"}
     assert {key: (row.status, row.level) for key, row in found.items()} == {
         ("c", "1"): ("ok", 0), ("c", "2"): ("invalid", 1), ("c", "3"): ("no_result", 2), ("d", "1"): ("cycle", None), ("d", "2"): ("cycle", None), ("e", "9"): ("no_call", None)}
     assert found["c", "1"].record == '{"arguments":{"n":2,"q":"x"},"id":"1","result":"r","tool":"find"}'
     assert found["c", "2"].errors == ["wrong type of n"]
+
+
+def test_repeated_call_identifiers_are_kept(spark):
+    # Made-up calls and results: identifier 1 is called three times, twice alike, and answered twice.
+    calls = spark.createDataFrame([("c", "1", 1, "find", "{}", None), ("c", "1", 3, "find", "{}", None), ("c", "1", 3, "find", "{}", None), ("c", "2", 5, "find", "{}", "1")],
+                                  "conv_id string, call_id string, turn int, tool string, arguments string, parent_id string")
+    results = spark.createDataFrame([("c", "1", 2, "r"), ("c", "1", 4, "s"), ("c", "2", 6, "t")], "conv_id string, call_id string, turn int, content string")
+    schemas = spark.createDataFrame([("find", "q", "string", False)], "tool string, field string, type string, required boolean")
+    found = sorted((row.turn, row.call_id, row.status, row.level) for row in tool_calls.link_tool_calls(calls, results, schemas).collect())
+    assert found == [(1, "1", "ok", 0), (3, "1", "repeated_id", None), (3, "1", "repeated_id", None), (4, "1", "repeated_id", None), (5, "2", "ok", 1)]
