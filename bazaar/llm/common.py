@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,33 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+class TemporaryTables:
+    """Tables written with `keep(df, purpose)` go when the job is done; those of `keep.result(...)` stay for the caller."""
+
+    result = staticmethod(materialise)
+
+    def __init__(self):
+        self.paths: list[str] = []
+
+    def __call__(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = scratch_folder(df.sparkSession, purpose)
+        self.paths.append(path)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[TemporaryTables]:
+    """Keep tables below the shared checkpoint folder for the steps of one job, and delete them at its end."""
+    tables = TemporaryTables()
+    try:
+        yield tables
+    finally:
+        for path in tables.paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps, which it does once their plans are collected as garbage."""
     gc.collect()
