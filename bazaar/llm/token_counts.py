@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.llm.common import map_batches, read_documents, utf8_values
-from bazaar.llm.vocabulary import WordTable, load_tokenizer, special_strings, tokenizer_path
+from bazaar.llm.vocabulary import WordTable, byte_characters, load_tokenizer, special_strings, tokenizer_path
 
 TOKEN_LIMIT = 512
 # How byte-level BPE splits a text before it merges.
@@ -28,13 +28,6 @@ _SPACES = regex.compile(r"\s\s")
 CACHED_PIECES = 300_000
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 class PrefixCounts:
     def __init__(self, path: str):
         model = json.loads(load_tokenizer(path).to_str())["model"]

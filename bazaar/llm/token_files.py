@@ -33,7 +33,7 @@ FRAME_SCHEMA = "part int, start long, n_ids long, doc_ids binary, lengths binary
 def _frames(doc_ids: list[int], ids: list[bytes]) -> Iterator[tuple[bytes, bytes, int, bytes]]:
     """One frame, or more where the documents have too many different ids for one."""
     flat = np.frombuffer(b"".join(ids), dtype="<u4")
-    if len(np.unique(flat)) > range_coder.MOST_IDS and len(ids) > 1:
+    if len(ids) > 1 and flat.max() >= range_coder.MOST_IDS and len(np.unique(flat)) > range_coder.MOST_IDS:
         half = len(ids) // 2
         yield from _frames(doc_ids[:half], ids[:half])
         yield from _frames(doc_ids[half:], ids[half:])

@@ -7,18 +7,24 @@ once for each Python worker, and a text's result is its words' results in a row.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from collections.abc import Callable
 from functools import cache
+from itertools import filterfalse
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 CACHED_WORDS = 1_000_000  # a worker's table starts afresh beyond this
-WORDS_PER_CALL = 1_000
+WORDS_PER_CALL = 200
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r" \s|\s |^ | $")
+_TWO_SPACES = re.compile(r"\s\s")
+# Words of Latin letters, each perhaps with marks after it and a line break between them. They split into pieces there.
+_SIMPLE = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*(?:\n[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*)*")
+_MARKS = re.compile(r"[.,;:!?]+|Ċ")  # Ċ stands for a line break
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,9 +48,17 @@ def special_strings(path: str) -> re.Pattern | None:
     return re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
 
 
+def byte_characters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return "".join(chr(b) if b in printable else chr(next(others)) for b in range(256))
+
+
 def words_of(text: str) -> list[str]:
     """The text cut at every space between two other characters."""
-    return _CUT.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+    wide = text[:1] == " " or text[-1:] == " " or _TWO_SPACES.search(text) and _WIDE_SPACE.search(text)
+    return _CUT.split(text) if wide else text.split(" ")
 
 
 class WordTable:
@@ -57,20 +71,15 @@ class WordTable:
     def results(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        firsts, parts, gaps, new = [], [], [], {}
+        firsts, rests, new = [], [], set()
         for text in texts:
-            words = words_of(text)
-            firsts.append(words[0])
-            found = list(map(self.known.get, words[1:]))
-            missing = [i for i, result in enumerate(found) if result is None]
-            new.update((words[i + 1], None) for i in missing)
-            parts.append(found)
-            gaps.append([(i, words[i + 1]) for i in missing])
-        self.known.update(zip(new, self.work_out([" " + word for word in new])))
-        for found, own in zip(parts, gaps):
-            for i, word in own:
-                found[i] = self.known[word]
-        return [first + b"".join(found) for first, found in zip(self.work_out(firsts), parts)]
+            first, *rest = words_of(text)
+            firsts.append(first)
+            rests.append(rest)
+            new.update(filterfalse(self.known.__contains__, rest))
+        words = list(new)
+        self.known.update(zip(words, self.work_out([" " + word for word in words])))
+        return [first + b"".join(map(self.known.__getitem__, rest)) for first, rest in zip(self.work_out(firsts), rests)]
 
 
 class TokenIds:
@@ -80,26 +89,38 @@ class TokenIds:
         self.tokenizer = load_tokenizer(path)
         self.special = special_strings(path)
         self.table = WordTable(self._encode_words)
+        self.characters = byte_characters()
+        # The same merges for text that is already in vocabulary characters, with white space between pieces.
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # begins with a space
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _pieces(self, text: str) -> str:
+        return _MARKS.sub(r" \g<0> ", codecs.charmap_decode(text.encode(), "strict", self.characters)[0]).replace("Ġ", " Ġ")
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Words with one space, in front, go to the library many at a time; their tokens part at the spaces."""
-        plain = [i for i, word in enumerate(words) if word[:1] == " " and word.count(" ") == 1]
-        rest = sorted(set(range(len(words))) - set(plain))
+        """Words with one space, in front, go to the library many at a time; their tokens part at the spaces.
+
+        Simple ones go in as pieces, which saves the library most of its work.
+        """
+        simple, plain, rest = [], [], []
+        for i, word in enumerate(words):
+            (simple if _SIMPLE.fullmatch(word) else plain if word[:1] == " " and word.count(" ") == 1 else rest).append(i)
         out: list[bytes] = [b""] * len(words)
         for i, ids in zip(rest, self._encode([words[i] for i in rest])):
             out[i] = ids.tobytes()
-        groups = [plain[i:i + WORDS_PER_CALL] for i in range(0, len(plain), WORDS_PER_CALL)]
-        for group, ids in zip(groups, self._encode(["".join([words[i] for i in group]) for group in groups])):
-            starts = np.flatnonzero(self.opens[ids]).tolist()
-            raw = ids.tobytes()
-            for i, first, end in zip(group, starts, [*starts[1:], len(ids)]):
-                out[i] = raw[4 * first:4 * end]
+        for own, prepare, tokenizer in ((simple, self._pieces, self.merger), (plain, str, self.tokenizer)):
+            groups = [own[i:i + WORDS_PER_CALL] for i in range(0, len(own), WORDS_PER_CALL)]
+            for group, ids in zip(groups, self._encode([prepare("".join([words[i] for i in group])) for group in groups], tokenizer)):
+                starts = np.flatnonzero(self.opens[ids]).tolist()
+                raw = ids.tobytes()
+                for i, first, end in zip(group, starts, [*starts[1:], len(ids)]):
+                    out[i] = raw[4 * first:4 * end]
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
