@@ -25,6 +25,10 @@ from bazaar.tables import load_tables
 EMAIL_NEEDS_AT = "email must contain @"
 NAME_REQUIRED = "full_name is required"
 ADDRESS_REQUIRED = "address is required"
+# Texts for profile edits, where only fields that are given can be wrong.
+EDIT_NEEDS_AT = 'email must contain "@"'
+NAME_EMPTY = "full_name cannot be empty"
+ADDRESS_EMPTY = "address cannot be empty"
 EMAIL_REGISTERED = "email already registered"
 EMAIL_IN_USE = "email already in use"
 
@@ -85,13 +89,13 @@ def _profile_step(state, row):
     e, fn, ad = row["new_email"], row["new_full_name"], row["new_address"]
     error = None
     if e is not None and "@" not in e:
-        error = EMAIL_NEEDS_AT
+        error = EDIT_NEEDS_AT
     elif e is not None and e != state["email"] and row["in_use"]:
         error = EMAIL_IN_USE
     elif fn is not None and fn == "":
-        error = NAME_REQUIRED
+        error = NAME_EMPTY
     elif ad is not None and ad == "":
-        error = ADDRESS_REQUIRED
+        error = ADDRESS_EMPTY
     if error is None:
         state = {"email": e if e is not None else state["email"],
                  "full_name": fn if fn is not None else state["full_name"],
@@ -144,10 +148,10 @@ def update_profiles(requests: DataFrame, members: DataFrame) -> ProfileResult:
               .join(members.select("email", F.col("id").alias("user_id")), "email").select("user_id"))
 
     e, fn, ad = F.col("new_email"), F.col("new_full_name"), F.col("new_address")
-    error = (F.when(e.isNotNull() & ~e.contains("@"), F.lit(EMAIL_NEEDS_AT))
+    error = (F.when(e.isNotNull() & ~e.contains("@"), F.lit(EDIT_NEEDS_AT))
              .when(e.isNotNull() & F.col("in_use"), F.lit(EMAIL_IN_USE))
-             .when(fn.isNotNull() & (fn == ""), F.lit(NAME_REQUIRED))
-             .when(ad.isNotNull() & (ad == ""), F.lit(ADDRESS_REQUIRED)))
+             .when(fn.isNotNull() & (fn == ""), F.lit(NAME_EMPTY))
+             .when(ad.isNotNull() & (ad == ""), F.lit(ADDRESS_EMPTY)))
     decided = ready.join(shared, "user_id", "left_anti").withColumn("error", error).select(
         "seq", "user_id", "error", "m_email", "m_full_name", "m_address",
         *[F.when(F.col("error").isNull(), F.col(f"new_{c}")).alias(c) for c in ("email", "full_name", "address")])

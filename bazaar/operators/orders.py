@@ -151,7 +151,7 @@ def purchase_history(order_headers: DataFrame, order_items: DataFrame, products:
 
 
 def purchase_page_counts(members: DataFrame, order_headers: DataFrame, order_items: DataFrame,
-                         products: DataFrame, flt: PurchaseFilter, per_page: int = 20) -> DataFrame:
+                         products: DataFrame, flt: PurchaseFilter, per_page: int = 10) -> DataFrame:
     lines = matching_lines(order_headers, order_items, products, members, flt)
     counts = lines.groupBy(F.col("buyer_id").alias("user_id")).agg(
         F.countDistinct("order_id").alias("order_count"))
@@ -344,6 +344,6 @@ WITH lines AS (
   WHERE product_name ILIKE '%lamp%' AND seller_name ILIKE '%ri%' AND created_at < TIMESTAMPTZ '2023-01-01 00:00:00+00'
 ), c AS (SELECT run, buyer_id, count(DISTINCT order_id) AS n FROM runs GROUP BY 1, 2)
 SELECT r.run, m.id AS user_id, coalesce(c.n, 0) AS order_count,
-       CAST(greatest(1, ceil(coalesce(c.n, 0) / 20)) AS BIGINT) AS pages
+       CAST(greatest(1, ceil(coalesce(c.n, 0) / 10)) AS BIGINT) AS pages
 FROM members m CROSS JOIN (VALUES ('a'), ('b')) r(run) LEFT JOIN c ON c.run = r.run AND c.buyer_id = m.id
 """

@@ -73,14 +73,18 @@ def _earlier_slices(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_totals(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
-    """Add `_prefix`: the sum of `value` (NULL counts as 0) over the key's rows up to this one in `order`."""
+def running_totals(df: DataFrame, key: str, order: str, value: str, total_type: str = "long") -> DataFrame:
+    """Add `_prefix`: the sum of `value` (NULL counts as 0) over the key's rows up to this one in `order`.
+
+    Sums that may exceed 64 bits need a wider `total_type`.
+    """
     ranked = _slices(df, key, order)
+    amount = F.col(value).cast(total_type)
     own = Window.partitionBy("_pid", key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = (ranked.groupBy("_pid", key).agg(F.sum(value).alias("_total"))
+    before = (ranked.groupBy("_pid", key).agg(F.sum(amount).alias("_total"))
               .select("_pid", key, F.coalesce(F.sum("_total").over(_earlier_slices(key)), F.lit(0)).alias("_before")))
-    return (ranked.withColumn("_own", F.coalesce(F.sum(value).over(own), F.lit(0))).join(before, ["_pid", key])
-            .withColumn("_prefix", (F.col("_before") + F.col("_own")).cast("long"))
+    return (ranked.withColumn("_own", F.coalesce(F.sum(amount).over(own), F.lit(0))).join(before, ["_pid", key])
+            .withColumn("_prefix", (F.col("_before") + F.col("_own")).cast(total_type))
             .select(*df.columns, "_prefix"))
 
 

@@ -63,13 +63,13 @@ def test_profile_updates_match_sequential_model(spark, data_root, folder):
         ad = None if r.address is None else _strip(r.address)
         err = None
         if e is not None and "@" not in e:
-            err = mem.EMAIL_NEEDS_AT
+            err = mem.EDIT_NEEDS_AT
         elif e is not None and e != cur["email"] and holders.get(e, set()) - {r.user_id}:
             err = mem.EMAIL_IN_USE
         elif fn is not None and not fn:
-            err = mem.NAME_REQUIRED
+            err = mem.NAME_EMPTY
         elif ad is not None and not ad:
-            err = mem.ADDRESS_REQUIRED
+            err = mem.ADDRESS_EMPTY
         if err is None:
             if e is not None:
                 holders.setdefault(e, set()).add(r.user_id)
@@ -100,7 +100,7 @@ def test_profile_updates_with_shared_starting_email(spark):
         2: ("rejected", mem.EMAIL_IN_USE, "c@x", "Cy"),
         3: ("updated", None, "b@x", "Bo"),
         4: ("rejected", mem.EMAIL_IN_USE, "b@x", "Bo"),
-        5: ("rejected", mem.NAME_REQUIRED, "c@x", "Cy"),
+        5: ("rejected", mem.NAME_EMPTY, "c@x", "Cy"),
         6: ("updated", None, "d@x", "Cyd"),
         7: ("not_found", None, None, None),
     }
