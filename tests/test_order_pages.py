@@ -1,8 +1,13 @@
 """Paged order histories: line filters, header totals and end-date bounds."""
 
+import collections
 import datetime as dt
 
-from bazaar.operators import orders, sellers
+import pytest
+
+from bazaar.operators import order_pages, orders, sellers
+from bazaar.schemas import ORDER_HEADERS, ORDER_ITEMS
+from tests.helpers import assert_same, duck
 
 UTC = dt.timezone.utc
 
@@ -62,3 +67,27 @@ def test_date_parameters():
     assert parse_filter_time("2024-03-01") == dt.datetime(2024, 3, 1, tzinfo=UTC)
     assert parse_filter_time(" 2024-03-01T09:30 ") == dt.datetime(2024, 3, 1, 9, 30, tzinfo=UTC)
     assert parse_filter_time("03/01/2024") is None and parse_filter_time(None) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_served_pages_match_reference_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    assert assert_same(order_pages.serve_order_pages_job(spark, root), duck(root), order_pages.SERVE_ORDER_PAGES_SQL) > 100
+
+
+def test_pages_by_time_of_day(spark):
+    """Made-up orders, one an hour; member 1 buys, member 2 sells and owns the first line of each."""
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    hour = lambda h: start + dt.timedelta(hours=h)
+    headers = spark.createDataFrame([(i, 1, hour(i), 100, False) for i in range(1, 13)], ORDER_HEADERS)
+    items = spark.createDataFrame([(10 * i + k, i, 7, 2 + k, 3, 50, None) for i in range(1, 13) for k in (0, 1)] + [(999, 12, 8, 2, 1, 1, None)], ORDER_ITEMS)
+    products = spark.createDataFrame([(7, "lamp")], "id long, name string")
+    wanted = spark.createDataFrame([
+        (1, "buyer", 1, 3, None, None), (2, "buyer", 1, 9, None, None), (3, "seller", 2, 4, None, None), (4, "buyer", 1, 1, hour(2), hour(6)),
+        (5, "seller", 2, 1, hour(2), hour(6)), (6, "buyer", 5, 1, None, None), (7, "buyer", None, 1, None, None), (8, "buyer", 1, 1, hour(6), hour(2))],
+        "seq long, view string, member_id long, page long, since timestamp, until timestamp")
+    found = collections.defaultdict(list)
+    for r in sorted(order_pages.order_pages(wanted, headers, items, products).collect(), key=lambda r: (r.seq, r.position)):
+        found[r.seq, r.page, r.page_count].append((r.order_id, r.item_count, len(r.lines)))
+    assert found == {(1, 3, 3): [(2, 2, 2), (1, 2, 2)], (2, 3, 3): [(2, 2, 2), (1, 2, 2)], (4, 1, 1): [(i, 2, 2) for i in (5, 4, 3, 2)],
+                     (5, 1, 1): [(i, 3, 1) for i in (6, 5, 4, 3, 2)]}
