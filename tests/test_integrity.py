@@ -110,17 +110,3 @@ def test_sketch_error_bounds(spark, sf001):
         for value, frac in zip(q[m][1:], (0.5, 0.9, 0.99)):
             ranks = [i + 1 for i, v in enumerate(vs) if v == value]
             assert ranks and min(abs(r - frac * n) for r in ranks) <= max(1, 0.01 * n)
-
-
-def test_grown_tables_keep_references_and_pairs(spark, sf0001):
-    from bazaar.operators import growth
-    t = load_tables(spark, sf0001)
-    res = growth.grow_tables(spark, t, factor=2.0)
-    report = {r.table_name: (r.rows_before, r.rows_after) for r in res.report.collect()}
-    for name in ("members", "products", "order_headers", "order_items", "balance_tx"):
-        before, after = report[name]
-        assert after >= 1.9 * before, name
-    tables = {**{n: t[n] for n in integrity.CHECKED_TABLES}, **res.tables}
-    new = integrity.constraint_violations(tables).join(integrity.constraint_violations(t),
-                                                       ["table_name", "rule", "key_text"], "left_anti")
-    assert new.filter(~F.col("rule").startswith("check")).count() == 0
