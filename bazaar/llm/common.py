@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,6 +65,17 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Tells rows apart that share a doc_id but not a text. Rows equal in both have the same key."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def rows_by_key(docs: DataFrame, keys: DataFrame, how: str = "left_anti") -> DataFrame:
+    """The rows of `docs` whose `row_key` isn't in the only column of `keys`, or is in it with 'left_semi'."""
+    listed = keys.toDF("_listed_row").distinct()
+    return docs.join(listed, row_key(docs) == listed["_listed_row"], how)
+
+
 def text_column(docs: DataFrame, name: str = "text"):
     """The text, with null counting as empty."""
     return F.coalesce(docs[name], F.lit("")).alias("text")

@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import materialise, read_documents
+from bazaar.llm.common import materialise, read_documents, row_key, rows_by_key
 
 WINDOW_WORDS = 8
 MIN_PLAIN_WORDS = 4  # words of a window that aren't placeholders
 MIN_COVERAGE = 0.5
-BROADCAST_WINDOWS = 500_000  # seven numbers each, 28 MB; more windows are joined by shuffle
 # How a text is read: with a sentence's first word as it is or as a name, or without any placeholders.
 PLAIN_OPENERS, NAMED_OPENERS, EXACT = 0, 1, 2
 ITEM = ["item_id", "item_text"]  # an identifier may have several texts, each a question of its own
@@ -91,12 +90,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     texts = benchmark.select("item_id", "text").distinct()
     questions = materialise(texts.select("item_id", F.xxhash64("text").alias("item_text"), _words(F.col("text")).alias("item_words")), "benchmark-questions")
     items = materialise(benchmark_windows(questions, window_words), "benchmark-windows")
-    few = items.count() <= BROADCAST_WINDOWS
     source = docs.select("doc_id", "text")
     exact = [(EXACT, row["length"]) for row in items.filter(F.col("reading") == EXACT).select("length").distinct().collect()]  # one for each length up to a window's
     readings = [(PLAIN_OPENERS, window_words), (NAMED_OPENERS, window_words), *exact]
     found = _windows(source.select("doc_id", _words(F.col("text")).alias("words")), readings).drop("length").withColumnRenamed("at", "doc_at")
-    hits = materialise(found.join(F.broadcast(items) if few else items, ["window", "reading"]).drop("window"), "benchmark-hits")
+    hits = materialise(found.join(items, ["window", "reading"]).drop("window"), "benchmark-hits")
     # The values behind the placeholders of both texts, window by window.
     # Written first: in one plan with the join below, a text's words would be worked out again for each of its windows.
     found_in = source.join(hits.select("doc_id").distinct(), "doc_id").select("doc_id", _words(F.col("text")).alias("doc_words"))
@@ -119,8 +117,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` in which no benchmark question was found."""
-    return docs.join(contaminated(docs, benchmark, **options).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of `docs` in which no benchmark question was found.
+
+    Rows are judged by their own text, also where they share a doc_id. Null texts stay, repeated rows
+    stay or go together, and other columns come back as they were.
+    """
+    found = contaminated(docs.select(row_key(docs).alias("doc_id"), "text"), benchmark, **options)
+    return rows_by_key(docs, found.select("doc_id"))
 
 
 def contaminated_job(spark: SparkSession, root: str) -> DataFrame:

@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import map_batches, materialise, read_documents, utf8_values
+from bazaar.llm.common import map_batches, materialise, read_documents, row_key, rows_by_key, utf8_values
 
 LANGUAGES = ("de", "en", "es", "fr")
+# Three-letter codes of languages that also have one of two letters.
+SHORT_CODES = {"deu": "de", "eng": "en", "fra": "fr", "fre": "fr", "ger": "de", "ita": "it", "nld": "nl", "por": "pt", "rus": "ru", "spa": "es"}
 TRAINING_ROWS = 4_000  # about so many labelled rows, chosen by hash, give the letter statistics
 GRAM_BUCKETS = 1 << 14
 TEXT_WEIGHT = 0.2  # neighbouring letter groups overlap, so a group counts for less than independent evidence
@@ -81,6 +83,13 @@ def _shares(rows: DataFrame, key: str, n: int) -> DataFrame:
     return rows.groupBy(F.col(key).alias(f"of_{key}")).agg(F.array(*[F.count(F.when(F.col("best") == i, 1)) for i in range(n)]).alias(f"{key}_counts"))
 
 
+def _language_code(declared: Column) -> Column:
+    """The first part of a language tag in lower case ('en-GB' gives 'en'), three-letter codes as two letters where these exist."""
+    code = F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]*)", 1))
+    short = F.create_map(*[F.lit(x) for pair in SHORT_CODES.items() for x in pair])
+    return F.when(declared.isNotNull(), F.coalesce(short[code], code))
+
+
 def identify_languages(rows: DataFrame, languages: Sequence[str] = LANGUAGES, sample: int = TRAINING_ROWS, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """id, language, probability and accepted for rows with id, text, declared and host.
 
@@ -91,7 +100,7 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] = LANGUAGES, sa
     Each input row gives one row, ties go to the first language, and an empty table gives no rows.
     """
     n = len(languages)
-    rows = rows.select("id", "text", F.lower(F.substring(F.trim("declared"), 1, 2)).alias("declared"), F.lower("host").alias("host"))
+    rows = rows.select("id", "text", _language_code(F.col("declared")).alias("declared"), F.lower("host").alias("host"))
     model = fit_text_model(rows, languages, sample)
     parts = F.split(F.coalesce("host", F.lit("")), r"\.")
     scored = materialise(_scored(rows, model).select(
@@ -132,10 +141,13 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def identified_rows(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` (doc_id, text, lang, source) whose language is identified; `lang` counts as declared, `source` as host."""
-    rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    rejected = identify_languages(rows, **options).filter("not accepted").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of `docs` (doc_id, text, lang, source) whose language is identified; `lang` counts as declared, `source` as host.
+
+    Rows are judged by their own text, also where they share a doc_id; of rows equal in both, all go if one
+    does. Null and empty texts go. Other columns come back as they were.
+    """
+    rows = docs.select(row_key(docs).alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    return rows_by_key(docs, identify_languages(rows, **options).filter("not accepted").select("id"))
 
 
 def identify_languages_job(spark: SparkSession, root: str) -> DataFrame:

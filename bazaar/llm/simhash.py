@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.common import map_batches, materialise, read_documents, utf8_values
+from bazaar.llm.common import map_batches, materialise, read_documents, row_key, rows_by_key, utf8_values
 from bazaar.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -163,6 +163,23 @@ def simhash_components(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
     return prints.join(named, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def without_near_copies(docs: DataFrame, **options) -> DataFrame:
+    """One row of `docs` for each near-duplicate group.
+
+    Rows are judged by their own text, also where they share a doc_id. Texts without words, null ones
+    included, are one group. Other columns come back as they were.
+    """
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    groups = materialise(simhash_components(keyed, **options).groupBy("doc_id").agg(F.first("component_id").alias("stays"), F.count(F.lit(1)).alias("rows")), "near-copy-groups")
+    kept = rows_by_key(docs, groups.filter("doc_id <> stays").select("doc_id"))
+    repeated = groups.filter("doc_id = stays AND rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    # Equal rows under one doc_id share their key, so that one of them has to be picked.
+    again = rows_by_key(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows_by_key(kept, repeated).unionByName(again)
+
+
 def simhash_components_job(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the whole `documents` table: shingles of 3 words, at most 3 bits apart."""
     return simhash_components(read_documents(spark, root))
