@@ -1,6 +1,8 @@
 """Prepare a corpus for training: identify languages, drop near copies and benchmark leaks, mix sources, write token ids.
 
-Each stage reads the rows that the one before it kept, from a table in the shared checkpoint folder.
+Each stage reads the rows that the one before it kept, from a table in the shared checkpoint folder. Rows
+are judged by their own text, also where several share a doc_id. A null text is dropped by the first stage,
+an empty table passes through all of them, and extra columns are kept until the last.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from bazaar.llm.common import free_shuffles, materialise, read_documents
 from bazaar.llm.decontamination import without_contamination
 from bazaar.llm.language_id import identified_rows
 from bazaar.llm.mixing import mixed_rows
-from bazaar.llm.simhash import simhash_components
+from bazaar.llm.simhash import without_near_copies
 from bazaar.llm.token_files import token_file_digests
 from bazaar.llm.vocabulary import tokenizer_path
 
@@ -22,9 +24,8 @@ def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    dropped = simhash_components(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate group."""
+    return without_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
