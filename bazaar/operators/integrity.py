@@ -54,12 +54,12 @@ FOREIGN_KEYS = {
 }
 
 
-def _text(cols: list[str]) -> Column:
+def key_text(cols: list[str]) -> Column:
     return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
 def _report(df: DataFrame, table: str, rule: str, key_cols: list[str]) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), _text(key_cols).alias("key_text"))
+    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key_text(key_cols).alias("key_text"))
 
 
 def constraint_violations(tables) -> DataFrame:
@@ -71,7 +71,7 @@ def constraint_violations(tables) -> DataFrame:
         rules += [(f"check:{col}", ~ok(F.col(col))) for col, ok in CHECKS.get(name, [])]
         broken = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules]), lambda r: r.isNotNull())
         parts.append(df.select(F.lit(name).alias("table_name"), F.explode(broken).alias("rule"),
-                               _text(key).alias("key_text")))
+                               key_text(key).alias("key_text")))
         pk_dups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
         parts.append(_report(pk_dups, name, "primary_key:" + ",".join(key), key))
         for cols in UNIQUE.get(name, []):
