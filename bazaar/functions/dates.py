@@ -1,14 +1,9 @@
-"""Date parameters and display formats."""
+"""Date parameters."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-DISPLAY_FORMAT = "MMM dd, yyyy hh:mm a"
-
 
 def parse_filter_time(text: str | None) -> dt.datetime | None:
     """A date ('2024-03-01') or date and time ('2024-03-01T09:30') as UTC; anything else means no filter."""
@@ -21,16 +16,3 @@ def parse_filter_time(text: str | None) -> dt.datetime | None:
         except ValueError:
             continue
     return None
-
-
-def parse_time_column(text: Column) -> Column:
-    """Column form of `parse_filter_time`: NULL when the text is neither form."""
-    value = F.trim(text)
-    return F.coalesce(F.try_to_timestamp(value, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-                      F.try_to_timestamp(value, F.lit("yyyy-MM-dd'T'HH:mm")),
-                      F.try_to_timestamp(value, F.lit("yyyy-MM-dd")))
-
-
-def display_time(ts: Column) -> Column:
-    """The page form of a time: 'Mar 01, 2024 09:30 AM'."""
-    return F.date_format(ts, DISPLAY_FORMAT)
