@@ -221,6 +221,22 @@ def test_personal_data(spark, nothing):
     assert personal_data.personal_data_digests(nothing).count() == 0
 
 
+def test_secrets_and_disguised_addresses(spark):
+    # Made-up secrets and addresses, beside look-alikes that are harmless.
+    words = "the committee wrote down what every farmer said about the early harvest before anyone left".split()
+    carriers = [(i, " ".join(words[(i + j) % len(words)] for j in range(30))) for i in range(1500)]
+    texts = {2001: ('Set password = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" first', "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"),
+             2002: ("Ask jane at example dot com about it", "jane at example dot com"), 2003: ("Call (482) 555-7163 today", "482) 555-7163"),
+             2004: ("It began on 2021-12-24 and ended", None), 2005: ("See early-harvest-report-2021 for more", None)}
+    docs = spark.createDataFrame(carriers + [(i, text) for i, (text, _) in texts.items()], "doc_id long, text string")
+    _, thresholds, recalls = personal_data.train(docs)
+    assert min(recalls.values()) >= 0.9 and min(thresholds.values()) >= 0.5
+    found = by_id(personal_data.find_personal_data(docs))
+    for i, (text, wanted) in texts.items():
+        assert [text[span.start:span.stop] for span in found[i].added] == ([wanted] if wanted else [])
+    assert not any(found[i].added for i, _ in carriers)
+
+
 def test_language_on_held_out_rows(spark, data_root, nothing):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     hidden = table.selectExpr("doc_id id", "text", "if(doc_id % 5 = 0, null, lang) declared", "source host")
