@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from itertools import filterfalse
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -25,6 +26,7 @@ _TWO_SPACES = re.compile(r"\s\s")
 # Words of Latin letters, each perhaps with marks after it and a line break between them. They split into pieces there.
 _SIMPLE = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*(?:\n[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*)*")
 _MARKS = re.compile(r"[.,;:!?]+|Ċ")  # Ċ stands for a line break
+_MARKED = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -93,6 +95,7 @@ class TokenIds:
         # The same merges for text that is already in vocabulary characters, with white space between pieces.
         self.merger = Tokenizer(self.tokenizer.model)
         self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.merger.model._resize_cache(0)  # the table hands over each word once, so the library's own cache only costs time
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # begins with a space
@@ -104,6 +107,19 @@ class TokenIds:
         return _MARKS.sub(r" \g<0> ", codecs.charmap_decode(text.encode(), "strict", self.characters)[0]).replace("Ġ", " Ġ")
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Letters part from the marks behind them, so words that differ in these marks share the ids of their letters."""
+        stems = {word: word.rstrip(punctuation) for word in words if _MARKED.fullmatch(word)}
+        known = self.table.known
+        new = [stem for stem in set(stems.values()) if stem[1:] not in known]
+        known.update(zip([stem[1:] for stem in new], self._encode_apart(new)))
+        marks = list({word[len(stem):] for word, stem in stems.items()})
+        ends = dict(zip(marks, [ids.tobytes() for ids in self._encode(marks)]))
+        found = {word: known[stem[1:]] + ends[word[len(stem):]] for word, stem in stems.items()}
+        rest = [word for word in words if word not in stems]
+        found.update(zip(rest, self._encode_apart(rest)))
+        return [found[word] for word in words]
+
+    def _encode_apart(self, words: list[str]) -> list[bytes]:
         """Words with one space, in front, go to the library many at a time; their tokens part at the spaces.
 
         Simple ones go in as pieces, which saves the library most of its work.
