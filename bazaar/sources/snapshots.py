@@ -11,7 +11,7 @@ visible and a rerun can publish the same label.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from bazaar.session import scratch_folder
 from bazaar.tables import TABLE_NAMES, load_tables
 
 MARKER = "_PUBLISHED"
+# Columns by which snapshots are searched for few rows. Files are sorted by the first one.
+SEARCHED = {"members": ("id", "email"), "products": ("id", "name"), "order_headers": ("id", "buyer_id"), "order_items": ("order_id", "product_id"),
+            "inventory": ("user_id", "product_id"), "product_review": ("product_id", "id"), "seller_review": ("seller_id", "id")}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,13 +49,31 @@ def published_attempt(spark: SparkSession, root: str, label: str) -> str | None:
     return str(found[0].getPath().getParent().toString())
 
 
-def publish_version(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, label: str) -> str:
-    """Write each table to a fresh attempt folder of version `label`, then mark it published."""
+def write_searchable(df: DataFrame, path: str, columns: Sequence[str], **options: str) -> None:
+    """Write `df` so that a search for few values of one of `columns` skips most of it.
+
+    Rows are sorted by the first column, whose values then lie close together. The others get Bloom filters, which
+    tell for each row group that a value isn't there. A value that fills many rows spreads over several files: the
+    other columns follow it in the order. `options` go to the Parquet writer.
+    """
+    blooms = {f"parquet.bloom.filter.enabled#{column}": "true" for column in columns[1:]}
+    df.repartitionByRange(*columns).sortWithinPartitions(*columns).write.options(**blooms, **options).parquet(path)
+
+
+def publish_version(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, label: str,
+                    searched: Mapping[str, Sequence[str]] | None = None) -> str:
+    """Write each table to a fresh attempt folder of version `label`, then mark it published.
+
+    Tables in `searched` are laid out for searches by the columns given there.
+    """
     if published_attempt(spark, root, label) is not None:
         raise FileExistsError(f"version {label} is already published under {root}")
     attempt = f"{version_path(root, label)}/attempt-{uuid.uuid4().hex[:12]}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        if searched and name in searched:
+            write_searchable(df, f"{attempt}/{name}", searched[name])
+        else:
+            df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
     # The marker is an empty file, created only after every table's write has committed.
     fs, marker = _fs(spark, f"{attempt}/{MARKER}")
     fs.create(marker, False).close()
@@ -89,7 +110,7 @@ def _comparable(df: DataFrame) -> DataFrame:
 def snapshot_tables(spark: SparkSession, source_root: str, target_root: str, label: str) -> DataFrame:
     """Store the twelve tables as version `label`, read them back and compare with the source."""
     t = load_tables(spark, source_root)
-    publish_version(spark, {name: t[name] for name in TABLE_NAMES}, target_root, label)
+    publish_version(spark, {name: t[name] for name in TABLE_NAMES}, target_root, label, SEARCHED)
     report = []
     for name in TABLE_NAMES:
         back = read_version(spark, target_root, label, name)
