@@ -103,7 +103,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     value = lambda word: F.substring_index(word, "\u0002", 1)
     slots = F.filter(F.arrays_zip(within("item_words", "item_at").alias("item"), within("doc_words", "doc_at").alias("doc")),
                      lambda pair: _is_value(pair["item"], F.col("reading")))
-    matched = hits.join(documents, "doc_id").join(questions, ITEM).select("doc_id", *ITEM, "reading", "item_at", "item_windows", slots.alias("slots"))
+    # Sorted on both sides: Spark judges a table by its size in files, and these repeat so much that they grow a hundredfold in memory.
+    matched = hits.hint("merge").join(documents, "doc_id").join(questions, ITEM).select("doc_id", *ITEM, "reading", "item_at", "item_windows", slots.alias("slots"))
     names = F.transform(F.filter("slots", lambda pair: pair["item"].rlike("\u0002[po]$")),
                         lambda pair: F.struct(value(pair["item"]).alias("item"), value(pair["doc"]).alias("doc")))
     different = lambda values: F.size(F.array_distinct(values))

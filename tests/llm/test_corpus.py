@@ -164,6 +164,13 @@ def test_contaminated_documents(spark, docs):
     assert decontamination.without_contamination(docs, benchmark).count() == docs.count()
 
 
+def test_hits_are_not_broadcast(spark):
+    """A document may hold thousands of them, which fill few bytes in files and many in memory."""
+    texts = spark.createDataFrame([(1, "A train leaves the old station at noon and nobody is there to see it")], "id long, text string")
+    plan = decontamination.contaminated(texts.toDF("doc_id", "text"), texts.toDF("item_id", "text"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [doc_id" in plan and "BroadcastHashJoin [doc_id" not in plan
+
+
 @pytest.mark.parametrize("different", [50_000, 200_000])
 def test_one_document_may_hold_a_whole_vocabulary(different):
     ids = np.random.default_rng(1).permutation(np.arange(different, dtype=np.uint32).repeat(2))
