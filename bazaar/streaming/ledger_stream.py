@@ -39,7 +39,7 @@ def _updates(history: DataFrame, members: DataFrame, account_balance: DataFrame)
 
 
 def run_ledger_stream(spark: SparkSession, folder: str, members: DataFrame, account_balance: DataFrame,
-                      work: str, glob: str = REQUEST_FILES, files_per_trigger: int = 1) -> None:
+                      work: str, glob: str = REQUEST_FILES, files_per_trigger: int | None = 1) -> None:
     balance = request_stream(spark, folder, glob, files_per_trigger).filter(F.col("action") == "balance")
     query = (balance.writeStream.foreachBatch(recompute_touched(work, ["user_id"], lambda history: _updates(history, members, account_balance)))
              .option("checkpointLocation", f"{work}/_checkpoints/ledger").trigger(availableNow=True).start())
@@ -73,6 +73,6 @@ def ledger_stream_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     work = scratch_folder(spark, "ledger-stream")
     folder, glob = request_log(spark, root)
-    run_ledger_stream(spark, folder, t.members, t.account_balance, work, glob)
+    run_ledger_stream(spark, folder, t.members, t.account_balance, work, glob, files_per_trigger=None)
     return publish_tables(spark, {"balances": ledger_balances(spark, work, t.members, t.account_balance),
                                   "balance_tx_append": appended_ledger(spark, work, t.balance_tx)})["balances"]

@@ -1,7 +1,8 @@
 """The request log as a stream, and the shared pieces of the streaming jobs.
 
 Requests are read with the declared schema from the files of a folder, a bounded
-number of files per micro-batch. Redelivered copies share a seq and are dropped
+number of files or bytes per micro-batch. A micro-batch has a fixed cost of many
+seconds, so a log of many small files is read by bytes. Redelivered copies share a seq and are dropped
 however late they arrive; the seqs seen so far are kept in the checkpoint. Only
 the hourly counts use a watermark, which gives up on copies after 7 days.
 
@@ -31,14 +32,14 @@ from bazaar.tables import table_path
 
 LATENESS = "7 days"
 REQUEST_FILES = "requests*.parquet"
+BATCH_BYTES = 1 << 30
 
 
 def request_stream(spark: SparkSession, folder: str, glob: str = REQUEST_FILES,
-                   files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(REQUESTS)
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+                   files_per_trigger: int | None = 1) -> DataFrame:
+    """New request files; without `files_per_trigger`, a micro-batch takes as many as hold BATCH_BYTES."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(REQUESTS).option("pathGlobFilter", glob).option(*limit).parquet(folder)
 
 
 def request_log(spark: SparkSession, root: str) -> tuple[str, str]:

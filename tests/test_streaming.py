@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.operators import ledger, review_writes
@@ -127,3 +128,23 @@ def test_amounts_of_any_size_give_one_row(spark):
     rows = [{"seq": i, "ts": dt.datetime(2024, 11, 1), "action": "balance", "op": "top_up", "amount": x} for i, x in enumerate(texts)]
     got = {r.amount: r.status for r in ledger.validate_amounts(spark.createDataFrame([dict.fromkeys(REQUESTS.fieldNames()) | row for row in rows], REQUESTS)).collect()}
     assert got == dict(zip(texts, ["too large"] * 3 + ["not positive", "too many decimals", "ok", "not positive"]))
+
+
+SMALL_FILE_JOBS = [
+    (ledger_stream, "ledger_stream_job"),
+]
+
+
+@pytest.mark.parametrize("module, job", SMALL_FILE_JOBS, ids=[job for _, job in SMALL_FILE_JOBS])
+def test_small_files_share_a_micro_batch(spark, sf001, scratch_dir, monkeypatch, module, job):
+    tables = f"{scratch_dir}/tables"
+    _split_log(sf001, f"{tables}/requests.parquet", 4)
+    for name in os.listdir(sf001):
+        if name != "requests.parquet":
+            os.symlink(f"{sf001}/{name}", f"{tables}/{name}")
+    whole = getattr(module, job)(spark, sf001).collect()
+    monkeypatch.setattr(module, "scratch_folder", lambda *_: f"{scratch_dir}/work")
+    assert sorted(getattr(module, job)(spark, tables).collect()) == sorted(whole) != []
+    for query in os.listdir(f"{scratch_dir}/work/_checkpoints"):
+        batches = [name for name in os.listdir(f"{scratch_dir}/work/_checkpoints/{query}/offsets") if name.isdigit()]
+        assert len(batches) <= 2  # a last one without files may close windows
