@@ -26,7 +26,7 @@ def known_reviews(product_review: DataFrame, seller_review: DataFrame) -> DataFr
 
 def run_vote_stream(spark: SparkSession, folder: str, review_votes: DataFrame, product_review: DataFrame,
                     seller_review: DataFrame, members: DataFrame, work: str, glob: str = REQUEST_FILES,
-                    files_per_trigger: int = 1) -> None:
+                    files_per_trigger: int | None = 1) -> None:
     def updates(history: DataFrame) -> DataFrame:
         """Current vote of every pair with an accepted click; 0 where it was taken back."""
         voted = apply_votes(history, review_votes, product_review, seller_review, members)
@@ -60,5 +60,5 @@ def vote_stream_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     work = scratch_folder(spark, "vote-stream")
     folder, glob = request_log(spark, root)
-    run_vote_stream(spark, folder, t.review_votes, t.product_review, t.seller_review, t.members, work, glob)
+    run_vote_stream(spark, folder, t.review_votes, t.product_review, t.seller_review, t.members, work, glob, files_per_trigger=None)
     return review_vote_counts(streamed_vote_table(spark, work, t.review_votes), t.product_review, t.seller_review)
