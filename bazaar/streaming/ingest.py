@@ -17,7 +17,7 @@ from bazaar.streaming.source import (REQUEST_FILES, batch_writer, latest_per_key
 
 
 def ingest_requests(spark: SparkSession, folder: str, work: str, glob: str = REQUEST_FILES,
-                    files_per_trigger: int = 1) -> None:
+                    files_per_trigger: int | None = 1) -> None:
     """Process every request file available now; rerunning with the same `work` resumes."""
     stream = request_stream(spark, folder, glob, files_per_trigger)
     with state_partitions(spark):
@@ -43,5 +43,5 @@ def ingest_summary(spark: SparkSession, work: str) -> DataFrame:
 def request_log_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_folder(spark, "request-ingest")
     folder, glob = request_log(spark, root)
-    ingest_requests(spark, folder, work, glob)
+    ingest_requests(spark, folder, work, glob, files_per_trigger=None)
     return ingest_summary(spark, work)

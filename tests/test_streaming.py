@@ -133,6 +133,7 @@ def test_amounts_of_any_size_give_one_row(spark):
 SMALL_FILE_JOBS = [
     (ledger_stream, "ledger_stream_job"),
     (vote_stream, "vote_stream_job"),
+    (ingest, "request_log_ingest_job"),
 ]
 
 
