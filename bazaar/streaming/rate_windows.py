@@ -20,7 +20,7 @@ WINDOW = "1 hour"
 
 
 def count_request_windows(spark: SparkSession, folder: str, work: str, glob: str = REQUEST_FILES,
-                          files_per_trigger: int = 1) -> None:
+                          files_per_trigger: int | None = 1) -> None:
     stream = request_stream(spark, folder, glob, files_per_trigger)
     counts = (without_copies(stream, LATENESS).groupBy(F.window("ts", WINDOW).alias("w"), "action")
               .agg(F.count(F.lit(1)).alias("requests"))
@@ -50,5 +50,5 @@ def window_counts(spark: SparkSession, work: str) -> DataFrame:
 def request_rate_windows_job(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_folder(spark, "request-windows")
     folder, glob = request_log(spark, root)
-    count_request_windows(spark, folder, work, glob)
+    count_request_windows(spark, folder, work, glob, files_per_trigger=None)
     return window_counts(spark, work)

@@ -134,6 +134,7 @@ SMALL_FILE_JOBS = [
     (ledger_stream, "ledger_stream_job"),
     (vote_stream, "vote_stream_job"),
     (ingest, "request_log_ingest_job"),
+    (rate_windows, "request_rate_windows_job"),
 ]
 
 
