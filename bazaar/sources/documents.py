@@ -73,9 +73,11 @@ def seller_review_documents(members: DataFrame, seller_review: DataFrame, review
             .select("user_id", F.to_json(doc, JSON_OPTIONS).alias("doc")))
 
 
-def write_documents(docs: DataFrame, path: str) -> None:
-    """JSON lines: each document on its own line."""
+def write_documents(docs: DataFrame, path: str, key: str, key_path: str) -> DataFrame:
+    """Write JSON lines, each document on its own line, and return them as written: `key`, found at `key_path`, and `doc`."""
     docs.select("doc").write.mode("errorifexists").text(path)
+    written = docs.sparkSession.read.text(path)
+    return written.select(F.get_json_object("value", key_path).cast("long").alias(key), F.col("value").alias("doc"))
 
 
 # Jobs over a folder of tables --------------------------------------------------------------
@@ -83,12 +85,10 @@ def write_documents(docs: DataFrame, path: str) -> None:
 def export_order_documents_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     docs = order_documents(t.order_headers, t.order_items, t.products, t.members)
-    write_documents(docs, scratch_folder(spark, "order-documents"))
-    return docs
+    return write_documents(docs, scratch_folder(spark, "order-documents"), "order_id", "$.order_id")
 
 
 def export_seller_review_documents_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     docs = seller_review_documents(t.members, t.seller_review, t.review_votes)
-    write_documents(docs, scratch_folder(spark, "seller-review-documents"))
-    return docs
+    return write_documents(docs, scratch_folder(spark, "seller-review-documents"), "user_id", "$.user.id")

@@ -1,4 +1,4 @@
-"""Round trips: CSV export and load, versioned snapshots."""
+"""Round trips: CSV export and load, exported documents, versioned snapshots."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.operators import sellers
-from bazaar.sources import csv_io, snapshots
+from bazaar.sources import csv_io, documents, snapshots
 from bazaar.tables import TABLE_NAMES, load_tables
 
 
@@ -82,3 +82,11 @@ def test_each_refresh_becomes_the_current_version(spark, sf0001, scratch_dir):
     sellers.seller_dashboard_job(spark, sf0001, target)
     assert snapshots.current_version(spark, target) == 2
     assert snapshots.read_current(spark, target, "seller_summary").count() == first.count() > 0
+
+
+@pytest.mark.parametrize("job, folder", [(documents.export_order_documents_job, "/order-documents-"),
+                                         (documents.export_seller_review_documents_job, "/seller-review-documents-")])
+def test_exported_documents_are_read_back(spark, sf001, job, folder):
+    """They would be worked out a second time otherwise."""
+    files = job(spark, sf001).inputFiles()
+    assert files and all(folder in name for name in files)
