@@ -97,7 +97,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     hits = materialise(found.join(items, ["window", "reading"]).drop("window"), "benchmark-hits")
     # The values behind the placeholders of both texts, window by window.
     # Written first: in one plan with the join below, a text's words would be worked out again for each of its windows.
-    found_in = source.join(hits.select("doc_id").distinct(), "doc_id").select("doc_id", _words(F.col("text")).alias("doc_words"))
+    # The identifiers get files of their own, by whose size Spark can tell whether they are few enough to broadcast.
+    touched = materialise(hits.select("doc_id").distinct(), "benchmark-hit-ids")
+    found_in = source.join(touched, "doc_id").select("doc_id", _words(F.col("text")).alias("doc_words"))
     documents = materialise(found_in, "benchmark-hit-documents")
     within = lambda words, at: F.slice(words, F.col(at) + 1, F.col("length"))
     value = lambda word: F.substring_index(word, "\u0002", 1)

@@ -50,3 +50,10 @@ def test_language_codes(spark):
     codes = {"en-GB": "en", "ENG": "en", "est": "est", " de_AT": "de", "": "", None: None}
     rows = spark.createDataFrame([(code,) for code in codes], "declared string")
     assert {row.declared: row.code for row in rows.select("declared", language_id._language_code(rows.declared).alias("code")).collect()} == codes
+
+
+def test_benchmark_hits_are_not_broadcast(spark):
+    """Rows are told apart by hashes here, and a long text may hold thousands of hits."""
+    texts = spark.createDataFrame([(1, QUESTION)], "id long, text string")
+    plan = decontamination.without_contamination(texts.toDF("doc_id", "text"), texts.toDF("item_id", "text"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [doc_id" in plan and "BroadcastHashJoin [doc_id" not in plan
