@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.schemas import SCHEMAS
+from bazaar.session import sized_for_narrow_rows
 from bazaar.sources.snapshots import publish_tables
 from bazaar.tables import load_tables
 
@@ -182,7 +183,8 @@ def cascade_delete_products(tables, doomed: DataFrame) -> ProductDeleteResult:
 def constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
     """Check every declared rule and publish the violation report."""
     report = constraint_violations(load_tables(spark, root))
-    return publish_tables(spark, {"violations": report})["violations"]
+    with sized_for_narrow_rows(spark):
+        return publish_tables(spark, {"violations": report})["violations"]
 
 
 def publish_member_cascade(spark: SparkSession, tables, doomed: DataFrame) -> DataFrame:

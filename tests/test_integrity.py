@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from bazaar.operators import integrity, sketches
+from bazaar.session import NARROW_ROWS
 from bazaar.sources import documents
 from bazaar.tables import load_tables
 from tests.helpers import duck
@@ -27,6 +28,20 @@ def test_constraint_report_on_odd_tables(spark, data_root):
     assert sum(1 for k in keys if k[:2] == ("review_votes", "foreign_key:review_id")) == missing
 
 
+def test_report_is_made_in_tasks_for_narrow_rows(spark, sf0001, monkeypatch):
+    """Ids compress so well that tasks of the usual size hold millions of them."""
+    key, used = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    before = spark.conf.get(key)
+
+    def publish(session, tables):
+        used.append(session.conf.get(key))
+        return tables
+
+    monkeypatch.setattr(integrity, "publish_tables", publish)
+    integrity.constraint_violations_job(spark, sf0001)
+    assert used == [NARROW_ROWS[key]] and spark.conf.get(key) == before
+
+
 def test_member_cascade_leaves_no_new_dangling_keys(spark, sf001):
     t = load_tables(spark, sf001)
     before = {(r.table_name, r.rule) for r in integrity.constraint_violations(t).filter(
