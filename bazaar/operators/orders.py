@@ -108,12 +108,16 @@ PURCHASE_RUNS = {
 
 def matching_lines(order_headers: DataFrame, order_items: DataFrame, products: DataFrame,
                    members: DataFrame, flt: PurchaseFilter) -> DataFrame:
-    """Lines of orders with a buyer, filtered line by line (product name, seller, dates)."""
-    lines = (order_items.join(headers_with_buyer(order_headers), "order_id")
+    """Lines of orders with a buyer, filtered line by line (product name, seller, dates).
+
+    Orders come last, so that the lines of an order lie together afterwards.
+    """
+    lines = (order_items
              .join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")),
                    "product_id")
              .join(members.select(F.col("id").alias("seller_id"), F.col("full_name").alias("seller_name")),
-                   "seller_id", "left"))
+                   "seller_id", "left")
+             .join(headers_with_buyer(order_headers), "order_id"))
     if flt.item_query is not None:
         lines = lines.filter(F.col("product_name").ilike(f"%{flt.item_query}%"))
     if flt.seller is not None:
@@ -136,18 +140,18 @@ def purchase_history(order_headers: DataFrame, order_items: DataFrame, products:
     if not 1 <= limit <= 50:
         raise ValueError("limit must be between 1 and 50")
     lines = matching_lines(order_headers, order_items, products, members, flt)
-    per_order = lines.groupBy("buyer_id", "order_id").agg(
-        F.first("created_at").alias("created_at"), F.count(F.lit(1)).alias("item_count"),
-        F.bool_and(F.col("fulfilled_at").isNotNull()).alias("all_fulfilled"))
-    totals = order_headers.select(F.col("id").alias("order_id"), "total_cents")
-    page = top_n(per_order, ["buyer_id"], [F.col("created_at").desc(), F.col("order_id").desc()], limit)
-    # Lines are nested only for the orders on the page.
     line = F.struct(F.col("id").alias("line_id"), "product_id", "product_name", "seller_id", "seller_name",
                     "quantity", "unit_price_cents", line_total(), "fulfilled_at")
-    nested = (lines.join(page.select("buyer_id", "order_id"), ["buyer_id", "order_id"], "left_semi")
-              .groupBy("buyer_id", "order_id").agg(F.sort_array(F.collect_list(line)).alias("lines")))
-    return page.join(totals, "order_id").join(nested, ["buyer_id", "order_id"]).select(
-        "buyer_id", "position", "order_id", "created_at", "total_cents", "item_count", "all_fulfilled", "lines")
+    # Lines are nested where they met their order, so they move once more only, as part of an order on the page.
+    per_order = lines.groupBy("buyer_id", "order_id").agg(
+        F.first("created_at").alias("created_at"), F.count(F.lit(1)).alias("item_count"),
+        F.bool_and(F.col("fulfilled_at").isNotNull()).alias("all_fulfilled"),
+        F.sort_array(F.collect_list(line)).alias("lines"))
+    # As a list, a repeated order id doesn't take up several places on the page.
+    totals = order_headers.groupBy(F.col("id").alias("order_id")).agg(F.collect_list(F.struct("total_cents")).alias("_totals"))
+    page = top_n(per_order.join(totals, "order_id"), ["buyer_id"], [F.col("created_at").desc(), F.col("order_id").desc()], limit)
+    return page.withColumn("_total", F.explode("_totals")).select(
+        "buyer_id", "position", "order_id", "created_at", "_total.total_cents", "item_count", "all_fulfilled", "lines")
 
 
 def purchase_page_counts(members: DataFrame, order_headers: DataFrame, order_items: DataFrame,

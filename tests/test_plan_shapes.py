@@ -3,6 +3,7 @@
 import pytest
 
 from bazaar.operators import accounts, catalog, orders, reviews, sellers, sketches
+from bazaar.tables import load_tables
 
 READS = [sellers.seller_top_products_job, sellers.seller_top_buyers_job, sellers.seller_orders_job,
          catalog.catalog_with_rating_job, catalog.search_products_job, orders.recent_line_items_job,
@@ -17,3 +18,16 @@ def test_read_plans(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not [word for word in FORBIDDEN if word in plan]
     assert "Scan parquet" in plan
+
+
+def test_purchase_history_moves_lines_once_for_each_join(spark, sf001):
+    t = load_tables(spark, sf001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = orders.purchase_history(t.order_headers, t.order_items, t.products, t.members, orders.PurchaseFilter())
+        plan = history._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Lines by product, seller and order, each with the other table; order totals; orders by buyer.
+    assert plan.count("Exchange hashpartitioning") <= 8
