@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import growth
 from bazaar.operators.integrity import CHECKED_TABLES, constraint_violations
 from bazaar.schemas import SCHEMAS
+from bazaar.session import NARROW_ROWS
 from bazaar.tables import load_tables
 
 
@@ -50,3 +51,13 @@ def test_small_and_empty_tables(spark):
     with pytest.raises(ValueError):
         growth.grow_tables(few, {"products": 2, "inventory": 7})
     assert {r.rows_after for r in growth.grow_tables(empty, growth.per_member_and_order(empty)).report.collect()} == {0}
+
+
+@pytest.mark.parametrize("job", [growth.grow_tables_job, growth.grow_to_targets_job])
+def test_tables_grow_in_tasks_for_narrow_rows(spark, sf0001, monkeypatch, job):
+    key, used = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    monkeypatch.setattr(growth, "grow_tables", lambda t, targets: used.append(spark.conf.get(key)))
+    monkeypatch.setattr(growth, "_publish", lambda *_: None)
+    before = spark.conf.get(key)
+    job(spark, sf0001)
+    assert used == [NARROW_ROWS[key]] and spark.conf.get(key) == before
