@@ -118,13 +118,19 @@ class _Growth:
     def bad_rows(self, name: str) -> int:
         """New rows that repeat a key, name a missing row, review themselves or are fulfilled before they were ordered."""
         new, key = self.new[name], ROW_KEYS[name]
-        found = []
+        found = [new.limit(0)]
+
+        def look_up(columns: list[str], wrong: DataFrame) -> None:
+            """Find the new rows with `wrong` values. There should be none, and then the rows needn't be moved."""
+            if wrong.count():
+                found.append(new.join(wrong, columns, "left_semi"))
+
         for columns in [key, *UNIQUE.get(name, [])]:
-            twice = self.all(name).groupBy(*columns).count().filter("count > 1")
-            found.append(new.join(twice, columns, "left_semi"))
+            look_up(columns, self.all(name).groupBy(*columns).count().filter("count > 1"))
         parents = {column: parent for (table, column), parent in FOREIGN_KEYS.items() if table == name} | ({"seller_id": "members"} if name == "order_items" else {})
         for column, parent in parents.items():
-            found.append(new.filter(F.col(column).isNotNull()).join(self.all(parent).select(F.col("id").alias(column)), column, "left_anti"))
+            named = new.select(column).filter(F.col(column).isNotNull()).distinct()
+            look_up([column], named.join(self.all(parent).select(F.col("id").alias(column)), column, "left_anti"))
         if name == "seller_review":
             found.append(new.filter("user_id = seller_id"))
         if name == "order_items":

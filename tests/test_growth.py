@@ -53,6 +53,16 @@ def test_small_and_empty_tables(spark):
     assert {r.rows_after for r in growth.grow_tables(empty, growth.per_member_and_order(empty)).report.collect()} == {0}
 
 
+def test_good_rows_are_not_looked_up(spark, sf0001, monkeypatch):
+    """Only new rows with wrong values are searched for, and there are none."""
+    t, kinds = load_tables(spark, sf0001), []
+    frame = type(t["members"])
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda self, other, on=None, how=None: kinds.append(how) or join(self, other, on, how))
+    growth.grow_tables(t, growth.doubled(t))
+    assert "left_anti" in kinds and "left_semi" not in kinds
+
+
 @pytest.mark.parametrize("job", [growth.grow_tables_job, growth.grow_to_targets_job])
 def test_tables_grow_in_tasks_for_narrow_rows(spark, sf0001, monkeypatch, job):
     key, used = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
