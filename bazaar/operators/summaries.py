@@ -1,7 +1,8 @@
 """A stored summary of every product's sales, buyers and ratings, kept current from new rows alone.
 
 The summary holds sums, a latest time and a sketch of the buyers. All of them merge, so a refresh adds the
-summary of a month's new rows to the stored one and never reads older rows again.
+summary of a month's new rows to the stored one and never reads older rows again. Each version of it names
+the month in the rows that its refresh changed.
 """
 
 from __future__ import annotations
@@ -41,15 +42,14 @@ def _by_product(rows: DataFrame, buyers: Column) -> DataFrame:
 
 def refresh_summary(spark: SparkSession, new_rows: DataFrame, month: str, target: str) -> DataFrame:
     """Add a month's rows to the summary stored below `target`, publish its next version, and return the products that changed."""
-    fresh = _by_product(new_rows, F.hll_sketch_agg("buyer_id", BUYERS_LG_K))
-    if current_version(spark, target) is None:
-        changed = summary = fresh
-    else:
-        stored = read_current(spark, target, "summary")
-        touched = new_rows.select("product_id").distinct()
-        changed = _by_product(stored.join(touched, "product_id", "left_semi").unionByName(fresh), F.hll_union_agg("buyers"))
-        summary = stored.join(touched, "product_id", "left_anti").unionByName(changed)
-    return publish_tables(spark, {"summary": summary, "changed": changed.withColumn("month", F.lit(month))}, target)["changed"]
+    summary = _by_product(new_rows, F.hll_sketch_agg("buyer_id", BUYERS_LG_K)).withColumn("month", F.lit(month))
+    if current_version(spark, target) is not None:
+        old, new = read_current(spark, target, "summary").alias("old"), summary.alias("new")
+        either = lambda name, both: F.coalesce(both(F.col(f"old.{name}"), F.col(f"new.{name}")), f"old.{name}", f"new.{name}").alias(name)
+        summary = old.join(new, F.col("old.product_id") == F.col("new.product_id"), "full_outer").select(
+            F.coalesce("old.product_id", "new.product_id").alias("product_id"), *[either(name, lambda a, b: a + b) for name in SUMS],
+            F.greatest("old.last_sold_at", "new.last_sold_at").alias("last_sold_at"), either("buyers", F.hll_union), "new.month")
+    return publish_tables(spark, {"summary": summary}, target)["summary"].filter("month IS NOT NULL")
 
 
 def displayed(summary: DataFrame) -> DataFrame:

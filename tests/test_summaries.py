@@ -1,8 +1,11 @@
 """The product summary, refreshed month by month, equals one built from scratch."""
 
+from pathlib import Path
+
 import pytest
 
 from bazaar.operators import summaries
+from bazaar.sources.snapshots import read_current
 from bazaar.tables import load_tables
 from tests.helpers import _norm, duck
 
@@ -25,3 +28,14 @@ def test_a_refresh_opens_its_own_month_only(spark, sf0001, scratch_dir):
     month = spark.read.parquet(f"{scratch_dir}/arrivals").filter("month = '2024-05'")
     scanned = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in scanned and "PushedFilters: []" in scanned
+
+
+def test_a_refresh_stores_each_product_once(spark, scratch_dir):
+    """Two months of made-up sales; the second one has news of product 2 only."""
+    rows = "product_id long, lines int, units long, revenue_cents long, reviews int, rating_sum int, last_sold_at timestamp, buyer_id long"
+    sale = lambda product, buyer: (product, 1, 2, 300, 0, 0, None, buyer)
+    summaries.refresh_summary(spark, spark.createDataFrame([sale(1, 7), sale(2, 7)], rows), "2024-01", scratch_dir)
+    changed = summaries.refresh_summary(spark, spark.createDataFrame([sale(2, 8)], rows), "2024-02", scratch_dir)
+    assert [(r.month, r.product_id, r.lines, r.buyers_est) for r in summaries.displayed(changed).collect()] == [("2024-02", 2, 2, 2)]
+    stored = {path.name for path in Path(scratch_dir).glob("v=2/attempt-*/*") if path.is_dir()}
+    assert stored == {"summary"} and read_current(spark, scratch_dir, "summary").count() == 2
