@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from bazaar.operators.integrity import CHECKED_TABLES, ROW_KEYS, key_text
 from bazaar.sources.snapshots import publish_tables, read_version
 
-BUCKETS = 65_536
+BUCKETS = 65_536           # at least; large tables get more, so that a bucket stays small
+ROWS_PER_BUCKET = 8
+MOST_TO_BROADCAST = 2_000_000
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -42,6 +44,8 @@ def compare_tables(old: DataFrame, new: DataFrame, keys: Sequence[str], buckets:
     """
     columns = old.columns
     suspect = differing_buckets(old, new, keys, buckets).checkpoint()
+    if suspect.count() <= MOST_TO_BROADCAST:
+        suspect = F.broadcast(suspect)  # rows of buckets that agree then stay where they are
     within = lambda df, sign: (df.select(*columns, _bucket(keys, buckets)).join(suspect, "_bucket", "left_semi").drop("_bucket").withColumn("_side", F.lit(sign)))
     left = within(old, -1).unionByName(within(new, 1)).groupBy(*columns).agg(F.sum("_side").alias("_side")).filter("_side <> 0")
     differs = [F.when(F.min(_print(c)) != F.max(_print(c)), F.lit(c)) for c in sorted(columns)]
@@ -54,7 +58,8 @@ def compare_versions(spark: SparkSession, root: str, old: str, new: str) -> Data
     """Compare two published versions below `root`, table by table, as they are stored."""
     out = None
     for name in CHECKED_TABLES:
-        part = compare_tables(read_version(spark, root, old, name), read_version(spark, root, new, name), ROW_KEYS[name])
+        before, after = (read_version(spark, root, label, name) for label in (old, new))
+        part = compare_tables(before, after, ROW_KEYS[name], max(BUCKETS, before.count() // ROWS_PER_BUCKET))
         part = part.select(F.lit(name).alias("table_name"), "*")
         out = part if out is None else out.unionByName(part)
     return out

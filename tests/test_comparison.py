@@ -35,3 +35,30 @@ def test_one_edited_row_is_found(spark, sf0001, scratch_dir):
     snapshots.publish_version(spark, {**{name: df.repartition(3) for name, df in tables.items()}, "order_items": edited}, scratch_dir, "2")
     assert [tuple(r) for r in comparison.compare_versions(spark, scratch_dir, "1", "2").collect()] == [("order_items", str(line), "changed", ["quantity"])]
     assert comparison.differing_buckets(t.order_items, edited, ["id"]).count() == 1
+
+
+def test_rows_of_equal_buckets_stay_where_they_are(spark, monkeypatch):
+    old, new = (spark.createDataFrame([(1, "a", [1], 1), (2, name, None, 2)], ROWS) for name in "bc")
+    monkeypatch.setattr(comparison, "BUCKETS", 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = comparison.compare_tables(old, new, ["id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_large_tables_get_more_buckets(spark, sf0001, scratch_dir, monkeypatch):
+    t, used = load_tables(spark, sf0001), {}
+    snapshots.publish_version(spark, {name: t[name] for name in CHECKED_TABLES}, scratch_dir, "1")
+    compare = comparison.compare_tables
+
+    def spy(old, new, keys, buckets):
+        used[old.count()] = buckets
+        return compare(old, new, keys, buckets)
+
+    monkeypatch.setattr(comparison, "BUCKETS", 10)
+    monkeypatch.setattr(comparison, "compare_tables", spy)
+    assert comparison.compare_versions(spark, scratch_dir, "1", "1").isEmpty()
+    assert used == {rows: max(10, rows // comparison.ROWS_PER_BUCKET) for rows in used} and max(used.values()) > 10
