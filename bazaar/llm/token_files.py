@@ -25,7 +25,7 @@ from bazaar.session import scratch_folder
 
 END_ID = 2
 FRAME_IDS = 1 << 23
-TEXTS_PER_CALL = 512
+BYTES_PER_CALL = 1 << 22  # of texts that are tokenised together, on average
 # part: the files' order; start: ids of the same part before the frame.
 FRAME_SCHEMA = "part int, start long, n_ids long, doc_ids binary, lengths binary, frame binary"
 
@@ -66,8 +66,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
                 start += n
 
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_PER_CALL):
-                rows = batch.slice(first, TEXTS_PER_CALL)
+            step = max(1, BYTES_PER_CALL * batch.num_rows // max(1, batch.nbytes))
+            for first in range(0, batch.num_rows, step):
+                rows = batch.slice(first, step)
                 for doc_id, own in zip(rows.column("doc_id").to_pylist(), token_ids(tokenizer).encode([t.decode() for t in utf8_values(rows)])):
                     doc_ids.append(doc_id)
                     ids.append(own + end)

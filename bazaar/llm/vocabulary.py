@@ -16,9 +16,11 @@ from itertools import filterfalse
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 1_000_000  # a worker's table starts afresh beyond this
+CACHED_WORDS = 1_000_000  # beyond this, a worker's table keeps only the words of the texts at hand
 WORDS_PER_CALL = 200
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r" \s|\s |^ | $")
@@ -57,10 +59,13 @@ def byte_characters() -> str:
     return "".join(chr(b) if b in printable else chr(next(others)) for b in range(256))
 
 
-def words_of(text: str) -> list[str]:
-    """The text cut at every space between two other characters."""
-    wide = text[:1] == " " or text[-1:] == " " or _TWO_SPACES.search(text) and _WIDE_SPACE.search(text)
-    return _CUT.split(text) if wide else text.split(" ")
+def words_of(texts: list[str]) -> tuple[list[int], pa.Array]:
+    """Each text cut at every space between two other characters, as places in `texts` and the words of the text there."""
+    wide = [i for i, text in enumerate(texts) if text[:1] == " " or text[-1:] == " " or _TWO_SPACES.search(text) and _WIDE_SPACE.search(text)]
+    apart = set(wide)
+    plain = [i for i in range(len(texts)) if i not in apart]
+    words = pc.split_pattern(pa.array([texts[i] for i in plain], pa.large_string()), " ")
+    return plain + wide, pa.concat_arrays([words, pa.array([_CUT.split(texts[i]) for i in wide], words.type)])
 
 
 class WordTable:
@@ -71,17 +76,24 @@ class WordTable:
         self.known: dict[str, bytes] = {}
 
     def results(self, texts: list[str]) -> list[bytes]:
+        """Texts share most of their words, so Arrow numbers these and each is looked up once."""
+        places, words = words_of(texts)
+        starts = words.offsets.to_numpy()
+        later = np.ones(len(words.values), dtype=bool)
+        later[starts[:-1]] = False
+        numbered = words.values.filter(pa.array(later)).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        firsts, rests, new = [], [], set()
-        for text in texts:
-            first, *rest = words_of(text)
-            firsts.append(first)
-            rests.append(rest)
-            new.update(filterfalse(self.known.__contains__, rest))
-        words = list(new)
-        self.known.update(zip(words, self.work_out([" " + word for word in words])))
-        return [first + b"".join(map(self.known.__getitem__, rest)) for first, rest in zip(self.work_out(firsts), rests)]
+            self.known = {word: self.known[word] for word in distinct if word in self.known}
+        new = list(filterfalse(self.known.__contains__, distinct))
+        self.known.update(zip(new, self.work_out([" " + word for word in new])))
+        found = list(map(self.known.__getitem__, distinct))
+        numbers = numbered.indices.to_numpy()
+        bounds = (starts - np.arange(len(starts))).tolist()
+        out = [b""] * len(texts)
+        for i, first, begin, end in zip(places, self.work_out(words.values.take(pa.array(starts[:-1])).to_pylist()), bounds, bounds[1:]):
+            out[i] = first + b"".join(map(found.__getitem__, numbers[begin:end].tolist()))
+        return out
 
 
 class TokenIds:

@@ -171,6 +171,15 @@ def test_hits_are_not_broadcast(spark):
     assert "SortMergeJoin [doc_id" in plan and "BroadcastHashJoin [doc_id" not in plan
 
 
+def test_a_full_word_table_keeps_the_words_of_the_texts_at_hand(monkeypatch):
+    monkeypatch.setattr(vocabulary, "CACHED_WORDS", 3)
+    asked = []
+    table = vocabulary.WordTable(lambda words: asked.extend(words) or [word.encode() for word in words])
+    for texts in (["a b b c d", "e  b f "], ["", "g b c h", " e"]):
+        assert table.results(texts) == [text.encode() for text in texts]
+    assert asked.count(" b") == asked.count(" c") == 1
+
+
 @pytest.mark.parametrize("different", [50_000, 200_000])
 def test_one_document_may_hold_a_whole_vocabulary(different):
     ids = np.random.default_rng(1).permutation(np.arange(different, dtype=np.uint32).repeat(2))
