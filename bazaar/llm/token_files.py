@@ -25,7 +25,7 @@ from bazaar.session import scratch_folder
 
 END_ID = 2
 FRAME_IDS = 1 << 23
-BYTES_PER_CALL = 1 << 22  # of texts that are tokenised together, on average
+BYTES_PER_CALL = 1 << 23  # of texts that are tokenised together, on average
 # part: the files' order; start: ids of the same part before the frame.
 FRAME_SCHEMA = "part int, start long, n_ids long, doc_ids binary, lengths binary, frame binary"
 

@@ -1,8 +1,9 @@
 """Token tables by word for byte-level BPE files of the tokenizers library.
 
 Byte-level BPE splits a text before it merges, and a space between two other characters
-always starts a new piece. Texts are therefore cut at such spaces, each word is worked out
-once for each Python worker, and a text's result is its words' results in a row.
+always starts a new piece, as do line breaks with no other white space beside them. Texts are
+therefore cut there, each word is worked out once for each Python worker, and a text's result
+is its words' results in a row.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import cache
-from itertools import filterfalse
+from itertools import compress
 from string import punctuation
 
 import numpy as np
@@ -20,15 +21,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 1_000_000  # beyond this, a worker's table keeps only the words of the texts at hand
+CACHED_WORDS = 1_000_000  # a worker's table forgets words that it hasn't met for a while, so that it holds about this many
 WORDS_PER_CALL = 200
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_WIDE_SPACE = re.compile(r" \s|\s |^ | $")
-_TWO_SPACES = re.compile(r"\s\s")
-# Words of Latin letters, each perhaps with marks after it and a line break between them. They split into pieces there.
-_SIMPLE = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*(?:\n[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*)*")
 _MARKS = re.compile(r"[.,;:!?]+|Ċ")  # Ċ stands for a line break
-_MARKED = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]+")
+# The patterns below are for Arrow, whose \s knows ASCII only.
+_OTHER_SPACE = r"[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_WIDE_SPACE = rf"^ | $|  | \n|\n | {_OTHER_SPACE}|{_OTHER_SPACE} "
+_MIXED_BREAK = rf"\n{_OTHER_SPACE}|{_OTHER_SPACE}\n"
+# Words of Latin letters, perhaps with marks after them. They split into pieces there, and after each of one or two line breaks.
+_SIMPLE = r"^(?: |\n\n?)[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
+_MARKED = r"^(?: |\n\n?)[A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]+$"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -59,12 +62,20 @@ def byte_characters() -> str:
     return "".join(chr(b) if b in printable else chr(next(others)) for b in range(256))
 
 
+def matching(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+
+
 def words_of(texts: list[str]) -> tuple[list[int], pa.Array]:
-    """Each text cut at every space between two other characters, as places in `texts` and the words of the text there."""
-    wide = [i for i, text in enumerate(texts) if text[:1] == " " or text[-1:] == " " or _TWO_SPACES.search(text) and _WIDE_SPACE.search(text)]
-    apart = set(wide)
-    plain = [i for i in range(len(texts)) if i not in apart]
-    words = pc.split_pattern(pa.array([texts[i] for i in plain], pa.large_string()), " ")
+    """Each text cut at every space between two other characters, as places in `texts` and the words of the text there.
+
+    Most texts are cut before line breaks too; a word after the first begins with a line break only there.
+    """
+    column = pa.array(texts, pa.large_string())
+    apart = matching(column, _WIDE_SPACE)
+    cut = pc.if_else(pa.array(matching(column, _MIXED_BREAK)), column, pc.replace_substring_regex(column, r"(\n+)", r" \1"))
+    words = pc.split_pattern(cut.filter(pa.array(~apart)), " ")
+    plain, wide = np.flatnonzero(~apart).tolist(), np.flatnonzero(apart).tolist()
     return plain + wide, pa.concat_arrays([words, pa.array([_CUT.split(texts[i]) for i in wide], words.type)])
 
 
@@ -74,6 +85,17 @@ class WordTable:
     def __init__(self, work_out: Callable[[list[str]], list[bytes]]):
         self.work_out = work_out
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words met before those in `known`; they move there when they are met again
+
+    def recall(self, words: list[str]) -> tuple[list[bytes | None], list[int]]:
+        """What is known of each word, and the places of those that are new."""
+        found, new = list(map(self.known.get, words)), []
+        for i in [i for i, own in enumerate(found) if own is None]:
+            if (own := self.older.get(words[i])) is None:
+                new.append(i)
+            else:
+                found[i] = self.known[words[i]] = own
+        return found, new
 
     def results(self, texts: list[str]) -> list[bytes]:
         """Texts share most of their words, so Arrow numbers these and each is looked up once."""
@@ -83,16 +105,22 @@ class WordTable:
         later[starts[:-1]] = False
         numbered = words.values.filter(pa.array(later)).dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > CACHED_WORDS:
-            self.known = {word: self.known[word] for word in distinct if word in self.known}
-        new = list(filterfalse(self.known.__contains__, distinct))
-        self.known.update(zip(new, self.work_out([" " + word for word in new])))
-        found = list(map(self.known.__getitem__, distinct))
-        numbers = numbered.indices.to_numpy()
-        bounds = (starts - np.arange(len(starts))).tolist()
+        if len(self.known) > CACHED_WORDS // 2:
+            self.known, self.older = {}, self.known
+        results, new = self.recall(distinct)
+        asked = [distinct[i] if distinct[i][0] == "\n" else " " + distinct[i] for i in new]
+        for i, own in zip(new, self.work_out(asked)):
+            results[i] = self.known[distinct[i]] = own
+        firsts = self.work_out(words.values.take(pa.array(starts[:-1])).to_pylist())
+        found = pa.array(results + firsts, pa.large_binary())
+        numbers = np.empty(len(later), dtype=np.int64)
+        numbers[later] = numbered.indices
+        numbers[starts[:-1]] = np.arange(len(distinct), len(found))
+        _, ends, joined = found.take(pa.array(numbers)).buffers()
+        bounds = np.frombuffer(ends, dtype=np.int64)[starts].tolist()
         out = [b""] * len(texts)
-        for i, first, begin, end in zip(places, self.work_out(words.values.take(pa.array(starts[:-1])).to_pylist()), bounds, bounds[1:]):
-            out[i] = first + b"".join(map(found.__getitem__, numbers[begin:end].tolist()))
+        for i, begin, end in zip(places, bounds, bounds[1:]):
+            out[i] = joined[begin:end].to_pybytes()
         return out
 
 
@@ -120,35 +148,40 @@ class TokenIds:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Letters part from the marks behind them, so words that differ in these marks share the ids of their letters."""
-        stems = {word: word.rstrip(punctuation) for word in words if _MARKED.fullmatch(word)}
-        known = self.table.known
-        new = [stem for stem in set(stems.values()) if stem[1:] not in known]
-        known.update(zip([stem[1:] for stem in new], self._encode_apart(new)))
-        marks = list({word[len(stem):] for word, stem in stems.items()})
-        ends = dict(zip(marks, [ids.tobytes() for ids in self._encode(marks)]))
-        found = {word: known[stem[1:]] + ends[word[len(stem):]] for word, stem in stems.items()}
-        rest = [word for word in words if word not in stems]
-        found.update(zip(rest, self._encode_apart(rest)))
-        return [found[word] for word in words]
+        apart = matching(pa.array(words, pa.large_string()), _MARKED).tolist()
+        marked, rest = list(compress(words, apart)), [word for word, own in zip(words, apart) if not own]
+        stems = [word.rstrip(punctuation) for word in marked]
+        ends = [word[len(stem):] for word, stem in zip(marked, stems)]
+        stems_once = list(set(stems))
+        keys = [stem.removeprefix(" ") for stem in stems_once]
+        found, new = self.table.recall(keys)
+        for i, ids in zip(new, self._encode_apart([stems_once[i] for i in new])):
+            found[i] = self.table.known[keys[i]] = ids
+        of_stems = dict(zip(stems_once, found))
+        marks = list(set(ends))
+        of_marks = dict(zip(marks, [ids.tobytes() for ids in self._encode(marks)]))
+        of_marked, of_rest = (of_stems[stem] + of_marks[end] for stem, end in zip(stems, ends)), iter(self._encode_apart(rest))
+        return [next(of_marked if own else of_rest) for own in apart]
 
     def _encode_apart(self, words: list[str]) -> list[bytes]:
         """Words with one space, in front, go to the library many at a time; their tokens part at the spaces.
 
-        Simple ones go in as pieces, which saves the library most of its work.
+        Simple ones go in as pieces, which saves the library most of its work. A line break in front gets a space before it,
+        which is a token of its own there and left out afterwards.
         """
         simple, plain, rest = [], [], []
-        for i, word in enumerate(words):
-            (simple if _SIMPLE.fullmatch(word) else plain if word[:1] == " " and word.count(" ") == 1 else rest).append(i)
+        for i, (word, own) in enumerate(zip(words, matching(pa.array(words, pa.large_string()), _SIMPLE).tolist())):
+            (simple if own else plain if word[:1] == " " and word.count(" ") == 1 else rest).append(i)
         out: list[bytes] = [b""] * len(words)
         for i, ids in zip(rest, self._encode([words[i] for i in rest])):
             out[i] = ids.tobytes()
         for own, prepare, tokenizer in ((simple, self._pieces, self.merger), (plain, str, self.tokenizer)):
             groups = [own[i:i + WORDS_PER_CALL] for i in range(0, len(own), WORDS_PER_CALL)]
-            for group, ids in zip(groups, self._encode([prepare("".join([words[i] for i in group])) for group in groups], tokenizer)):
+            for group, ids in zip(groups, self._encode([prepare("".join([words[i] if words[i][0] == " " else " " + words[i] for i in group])) for group in groups], tokenizer)):
                 starts = np.flatnonzero(self.opens[ids]).tolist()
                 raw = ids.tobytes()
                 for i, first, end in zip(group, starts, [*starts[1:], len(ids)]):
-                    out[i] = raw[4 * first:4 * end]
+                    out[i] = raw[4 * (first + (words[i][0] == "\n")):4 * end]
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:

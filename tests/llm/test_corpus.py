@@ -180,6 +180,28 @@ def test_a_full_word_table_keeps_the_words_of_the_texts_at_hand(monkeypatch):
     assert asked.count(" b") == asked.count(" c") == 1
 
 
+def test_words_beside_line_breaks_are_looked_up_once():
+    asked = []
+    table = vocabulary.WordTable(lambda words: asked.extend(words) or [word.encode() for word in words])
+    texts = ["a one\ntwo", "b one\n\ntwo one", "c one\r\ntwo", "\nd one\n"]
+    assert table.results(texts) == [text.encode() for text in texts]
+    assert asked.count(" one") == 1 and {"\ntwo", "\n\ntwo", " one\r\ntwo", "\nd", "\n"} < set(asked)
+
+
+def test_tokens_around_white_space_and_marks():
+    """Texts made up for the test, with every mix of words, marks and white space."""
+    path = vocabulary.tokenizer_path("byte_bpe_50k.json")
+    tokenizer, rng = vocabulary.load_tokenizer(path), np.random.default_rng(5)
+    parts = ["\n", "\n", "\n\n", " ", " ", " ", "\t", "\r\n", "\u00a0", "\u2028", "The", "Über", "end.", "don't", "x,\"", "été?!", "12", "да", "日本", "..."]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 9))) for _ in range(3000)]
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in vocabulary.token_ids(path).encode(texts)] == want
+    counts = token_counts.prefix_counts(path)
+    for text, steps in zip(texts[:600], counts.steps(texts[:600])):
+        for end in range(len(text) + 1):
+            assert token_counts.tokens_in_prefix(steps, len(text[:end].encode())) == len(tokenizer.encode(text[:end], add_special_tokens=False).ids)
+
+
 @pytest.mark.parametrize("different", [50_000, 200_000])
 def test_one_document_may_hold_a_whole_vocabulary(different):
     ids = np.random.default_rng(1).permutation(np.arange(different, dtype=np.uint32).repeat(2))
