@@ -111,7 +111,10 @@ def encode(ids: np.ndarray) -> bytes:
         raise ValueError("too many different ids for one frame")
     padded = np.zeros(blocks * BLOCK_IDS, dtype=np.int32)
     padded[:len(ids)] = places
-    steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS).T) + 1
+    padded += 1
+    del places
+    steps = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS).T)
+    del padded  # large, and coding needs memory of its own
     width_at = lambda step: blocks if step < lengths[-1] else blocks - 1
 
     # First what the orders predict, which tells how much to trust them.
